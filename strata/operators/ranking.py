@@ -22,8 +22,11 @@ def rows_at_group_max(df: DataFrame, group: Sequence[str], value: str,
     ties all kept.  The extreme is a partial aggregate joined back on
     (group, value), so a hot group is combined map-side."""
     agg = F.min(value) if minimum else F.max(value)
-    best = df.groupBy(*group).agg(agg.alias("__best"))
-    cond = [df[g].eqNullSafe(best[g]) for g in group] + [df[value] == best["__best"]]
+    renamed = [f"__k{i}" for i in range(len(group))]
+    best = df.groupBy(*[F.col(g).alias(k) for g, k in zip(group, renamed)]).agg(
+        agg.alias("__best"))
+    cond = [F.col(g).eqNullSafe(F.col(k)) for g, k in zip(group, renamed)] + \
+        [F.col(value) == F.col("__best")]
     return df.join(best, cond, "left_semi")
 
 
@@ -59,11 +62,12 @@ def exact_median(df: DataFrame, group: Sequence[str], value: str,
     """
     order: list[Column] = [F.col(g).asc_nulls_first() for g in group] + [F.col(value).asc()]
     ranked = with_ordinal(df.filter(F.col(value).isNotNull()), order, "__ord")
-    sizes = ranked.groupBy(*group).agg(F.min("__ord").alias("__first"),
-                                       F.count(F.lit(1)).alias(count_name))
-    located = (ranked.join(sizes, [ranked[g].eqNullSafe(sizes[g]) for g in group])
-                     .select(*[ranked[g] for g in group], ranked[value], ranked["__ord"],
-                             sizes["__first"], sizes[count_name]))
+    renamed = [f"__k{i}" for i in range(len(group))]
+    sizes = ranked.groupBy(*[F.col(g).alias(k) for g, k in zip(group, renamed)]).agg(
+        F.min("__ord").alias("__first"), F.count(F.lit(1)).alias(count_name))
+    located = (ranked.join(sizes, [F.col(g).eqNullSafe(F.col(k))
+                                   for g, k in zip(group, renamed)])
+                     .drop(*renamed))
     pos = F.col("__ord") - F.col("__first") + 1
     lower = F.floor((F.col(count_name) + 1) / 2)
     upper = F.ceil((F.col(count_name) + 1) / 2)
