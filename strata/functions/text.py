@@ -7,13 +7,21 @@ normalisation, so it is an Arrow-batched pandas UDF.
 
 from __future__ import annotations
 
+import sys
+
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+# The pandas functions below run in Python workers, which need not have this
+# package installed: pickle this module's functions by value so the code
+# travels with each task.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # The token the source system writes for a missing value.
 NULL_TOKEN = "\\N"
 
