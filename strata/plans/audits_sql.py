@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the data-quality audits."""
+"""Independent SQL (DuckDB dialect) for the data-quality audits."""
 
 from strata.plans.marts_sql import current
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the lap, pit-stop and qualifying analytics."""
+"""Independent SQL (DuckDB dialect) for the lap, pit-stop and qualifying analytics."""
 
 from strata.plans.marts_sql import current
 

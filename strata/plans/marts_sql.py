@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) that states what the mart queries return.
+"""Independent SQL (DuckDB dialect) that states what the mart queries return.
 
 Each constant runs over the landing tables registered as views under their
 own names; tests compare the Spark jobs with it.  ``CURRENT`` is the shared

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for what the pipeline jobs leave behind."""
+"""Independent SQL (DuckDB dialect) for what the pipeline jobs leave behind."""
 
 # Applying every results extract in stamp order as an upsert on resultId,
 # rejecting an extract in which one resultId holds two different rows, ends

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the race and season analytics."""
+"""Independent SQL (DuckDB dialect) for the race and season analytics."""
 
 from strata.plans.marts_sql import current
 

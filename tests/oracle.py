@@ -1,4 +1,4 @@
-"""Compare a Spark DataFrame with reference SQL run by DuckDB."""
+"""Compare a Spark DataFrame with independent SQL run by DuckDB."""
 
 from __future__ import annotations
 

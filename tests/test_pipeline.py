@@ -12,7 +12,7 @@ from tests.oracle import assert_same_rows
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_silver_catchup_matches_reference_sql(spark, scale):
+def test_silver_catchup_matches_sql(spark, scale):
     source = os.path.join(data_root(), scale)
     assert_same_rows(layer_jobs.silver_catchup(spark, source), source,
                      pipeline_sql.SILVER_CATCHUP_SQL)
