@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import kdtree, warc
+from strata.llm import kdtree, substrings, warc
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -39,3 +39,10 @@ def page_archives(spark: SparkSession, source_dir: str) -> DataFrame:
     return warc.read_archives(archives, payloads=False).select(
         number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         number("refers_to").alias("refers_to"))
+
+
+def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document without the passages of 20 words or more that an earlier
+    document, or the document itself before, already holds."""
+    docs = _table(spark, source_dir, "documents")
+    return substrings.drop_repeats(docs, "doc_id", "text", span=20, texts=False).drop("text")
