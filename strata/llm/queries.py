@@ -6,10 +6,10 @@ Every function takes (spark, source_dir), where source_dir holds the tables as
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import kdtree, substrings, warc
+from strata.llm import contamination, kdtree, simhash, substrings, topk, warc
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -46,3 +46,29 @@ def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     document, or the document itself before, already holds."""
     docs = _table(spark, source_dir, "documents")
     return substrings.drop_repeats(docs, "doc_id", "text", span=20, texts=False).drop("text")
+
+
+def benchmark_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much of every document are passages of benchmark items."""
+    return contamination.contamination(_table(spark, source_dir, "documents"), "doc_id", "text",
+                                       _table(spark, source_dir, "benchmark"), "item_id", "text")
+
+
+def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The SimHash fingerprint and near-duplicate group of every document."""
+    return simhash.near_duplicates(_table(spark, source_dir, "documents"), "doc_id", "text")
+
+
+def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten vectors with the largest inner product for every hundredth vector,
+    over all others, with components rounded down to 1/1024."""
+    vectors = _table(spark, source_dir, "embeddings").select(
+        "vec_id", F.transform("embedding", lambda x: _floor(x.cast("double") * 1024)).alias("whole"),
+        (F.col("vec_id") % 100 == 0).alias("asks"))
+    return topk.top_k(vectors, "vec_id", "whole", "asks")
+
+
+def _floor(x: Column) -> Column:
+    """Rounded down, as a double of any size."""
+    near = F.rint(x)
+    return F.when(near > x, near - 1).otherwise(near)
