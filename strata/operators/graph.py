@@ -56,43 +56,37 @@ def beat_rank(entries: DataFrame, damping: float = 0.85, tolerance: float = 1e-1
                     .agg(F.sum(F.abs(F.col("score") - F.col("__old")))).first()[0])
         scores = new
         if delta < tolerance:
-            break
-    return scores
+            return scores
+    raise RuntimeError(f"scores still change after {max_rounds} rounds")
 
 
 def connected_components(memberships: DataFrame, member: str, group: str,
-                         max_rounds: int = 100, checkpoint_every: int = 3) -> DataFrame:
+                         max_rounds: int = 100) -> DataFrame:
     """Component of every member, named by its smallest member id, where two
     members are linked when they share a group.
 
     Min-label propagation over the member-group bipartite graph with pointer
     jumping: each round every group takes its members' smallest label and
     every member the smallest label of its groups, then each label is
-    replaced by the label of that label.  Stops when no label changes.
+    replaced by the label of that label.  Stops when no label changes, and
+    raises ``RuntimeError`` if that takes more than ``max_rounds`` rounds.
     """
-    spark = memberships.sparkSession
-    checkpoint_root(spark)
+    checkpoint_root(memberships.sparkSession)
     edges = memberships.select(member, group).distinct().checkpoint()
     labels = edges.select(member).distinct().withColumn("component", F.col(member))
-    for i in range(1, max_rounds + 1):
+    for _ in range(max_rounds):
         group_min = (edges.join(labels, member)
                           .groupBy(group).agg(F.min("component").alias("__g")))
         spread = (edges.join(group_min, group)
                        .groupBy(member).agg(F.min("__g").alias("__m")))
-        stepped = (labels.join(spread, member, "left")
-                         .select(member, F.least("component", F.coalesce("__m", "component"))
-                                 .alias("component")))
-        jumped = (stepped.alias("a")
-                         .join(stepped.select(F.col(member).alias("__id"),
-                                              F.col("component").alias("__c")),
-                               F.col("component") == F.col("__id"), "left")
-                         .select(member, F.least("component", F.coalesce("__c", "component"))
-                                 .alias("component")))
-        if i % checkpoint_every == 0:
-            jumped = jumped.checkpoint()
-        changed = (jumped.join(labels.withColumnRenamed("component", "__old"), member)
-                         .filter(F.col("component") != F.col("__old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
-            break
-    return labels
+        stepped = (labels.join(spread, member)
+                         .select(member, F.col("component").alias("__old"),
+                                 F.least("component", "__m").alias("component")).checkpoint())
+        ahead = stepped.select(F.col(member).alias("__id"), F.col("component").alias("__c"))
+        jumped = (stepped.join(ahead, F.col("component") == F.col("__id"))
+                         .select(member, "__old", F.least("component", "__c").alias("component"))
+                         .checkpoint())
+        labels = jumped.drop("__old")
+        if jumped.filter(F.col("component") != F.col("__old")).isEmpty():
+            return labels
+    raise RuntimeError(f"components still grow after {max_rounds} rounds")
