@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import contamination, kdtree, simhash, substrings, topk, warc
+from strata.llm import contamination, kdtree, langid, pieces, simhash, substrings, topk, warc
+from strata.llm.vocabulary import load_vocabulary
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -72,3 +73,20 @@ def _floor(x: Column) -> Column:
     """Rounded down, as a double of any size."""
     near = F.rint(x)
     return F.when(near > x, near - 1).otherwise(near)
+
+
+def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The language of every document, learned from three quarters of them."""
+    docs, vocabulary = _table(spark, source_dir, "documents"), load_vocabulary()
+    held_out = langid.held_out("doc_id")
+    languages, chances = langid.learn(docs.filter(~held_out), "text", "lang", vocabulary)
+    found = langid.identify(docs, "doc_id", "text", languages, chances, vocabulary)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def encoded_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The piece ids of every document, and whether they decode to its text."""
+    docs, vocabulary = _table(spark, source_dir, "documents").select("doc_id", "text"), load_vocabulary()
+    decoded = pieces.decode(pieces.encode(docs, "text", vocabulary), "ids", vocabulary)
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids",
+                          F.col("decoded").eqNullSafe(F.col("text")).alias("restored"))
