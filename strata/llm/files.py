@@ -23,3 +23,8 @@ def listed(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     """``path`` and ``length`` of a folder's files; their content is not read."""
     return (spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
                  .select("path", "length"))
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Bounds what Spark sends to a Python worker at once, whatever the rows' size."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(8 << 20))

@@ -9,11 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import contamination, kdtree, langid, pieces, simhash, substrings, topk, warc
+from strata.llm import contamination, kdtree, langid, pagetext, pieces, quality, simhash, substrings, topk, warc
+from strata.llm.files import small_batches
 from strata.llm.vocabulary import load_vocabulary
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    small_batches(spark)
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
 
 
@@ -87,6 +89,25 @@ def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """The piece ids of every document, and whether they decode to its text."""
     docs, vocabulary = _table(spark, source_dir, "documents").select("doc_id", "text"), load_vocabulary()
-    decoded = pieces.decode(pieces.encode(docs, "text", vocabulary), "ids", vocabulary)
+    docs = docs.withColumn("hash", F.sha1("text"))
+    decoded = pieces.decode(pieces.encode(docs, "text", vocabulary).drop("text"), "ids", vocabulary)
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids",
-                          F.col("decoded").eqNullSafe(F.col("text")).alias("restored"))
+                          F.sha1("decoded").eqNullSafe(F.col("hash")).alias("restored"))
+
+
+def graded(spark: SparkSession, docs: DataFrame, source_dir: str, returned: list[str]) -> DataFrame:
+    """Columns of ``docs`` with quality scores and ``kept``; good documents are those
+    labelled as of quality and not toxic."""
+    labels = _table(spark, source_dir, "labels").withColumn("good", (F.col("quality") == 1) & (F.col("toxic") == 0))
+    model = quality.train(docs, labels, "doc_id", "text", ["source", "lang"], "good")
+    return quality.score(docs, "text", ["source", "lang"], model, returned).withColumn("kept", F.col("quality") >= 0.5)
+
+
+def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How good every document is, and whether it is good enough to keep."""
+    return graded(spark, _table(spark, source_dir, "documents"), source_dir, ["doc_id"])
+
+
+def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return pagetext.main_text(_table(spark, source_dir, "pages"), "page_id", "url", "html")
