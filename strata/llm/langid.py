@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,9 +26,9 @@ from strata.llm.vocabulary import Vocabulary
 #: Runs of letters; longer ones are cut.
 WORD = re.compile(r"[^\W\d_]{1,40}")
 #: Words whose lattices are folded together, and words remembered.
-TOGETHER, REMEMBERED = 16_384, 400_000
+TOGETHER, REMEMBERED = 16_384, 200_000
 #: Characters of text that are looked at together.
-CHARACTERS = 2_000_000
+CHARACTERS = 1_000_000
 #: Added to each piece's expected count, and the chance of a character without piece.
 SMOOTHING, UNKNOWN = 0.1, 1e-7
 
@@ -38,7 +39,7 @@ def _split(text: str | None) -> list[str]:
 
 def _slices(column: pa.Array) -> Iterator[tuple[int, int]]:
     """Rows that hold some million characters together."""
-    sizes = np.cumsum(pa.compute.fill_null(pa.compute.utf8_length(column), 0).to_numpy(zero_copy_only=False))
+    sizes = np.cumsum(pc.fill_null(pc.utf8_length(column), 0).to_numpy(zero_copy_only=False))
     at = 0
     while at < len(column):
         to = max(at + 1, int(np.searchsorted(sizes, (sizes[at - 1] if at else 0) + CHARACTERS, "right")))
