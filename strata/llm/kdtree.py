@@ -74,7 +74,7 @@ def kdtree_shards(rows: DataFrame, row_id: str, size: str, dims: Sequence[Column
     the checkpoint folder while the tree grows.
 
     Null sizes count as 0 and null or NaN coordinates as 0.  Rows with one id
-    stay together.  A table no larger than ``target`` is one shard; an empty
+    stay together.  Columns of the same names are replaced.  A table no larger than ``target`` is one shard; an empty
     table gives an empty result.
     """
     checkpoint_root(rows.sparkSession)
@@ -92,7 +92,7 @@ def kdtree_shards(rows: DataFrame, row_id: str, size: str, dims: Sequence[Column
                     .withColumn("__node", F.col("__node") * 2 + upper.cast("long"))
                     .drop("__axis", "__low", "__width", "__middle", "__cut"))
     return _numbered(tree, row_id, max(LEAST_GROUPS, n // ROWS_PER_GROUP)).select(
-        *rows.columns, F.col("__node").cast("int").alias("shard"), "slot")
+        *(c for c in rows.columns if c not in ("shard", "slot")), F.col("__node").cast("int").alias("shard"), "slot")
 
 
 def _numbered(tree: DataFrame, row_id: str, groups: int) -> DataFrame:

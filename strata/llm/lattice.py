@@ -109,10 +109,13 @@ class Lattice:
         share /= before[self.last][word]
         return np.stack([np.bincount(self.piece, share * w[word], len(chances)) for w in weights.T], axis=1)
 
-    def best(self, scores: np.ndarray) -> list[list[tuple[int, int]]]:
-        """Each word's segmentation with the highest sum of ``scores``, as
-        (piece, place of its first character); of equal ones that with the longest
-        last piece."""
+    def best(self, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each word's segmentation with the highest sum of ``scores``; of equal ones
+        that with the longest last piece.
+
+        Returns the pieces of all words in order, the place of each one's first
+        character, and where each word's pieces begin (and the last one's end).
+        """
         top = np.full(len(self.codes), -np.inf)
         top[self.first] = 0
         back, by = np.zeros(len(self.codes), np.int64), np.zeros(len(self.codes), np.int64)
@@ -121,12 +124,15 @@ class Lattice:
             better = sums >= top[self.end[s]]
             at = self.end[s][better]
             top[at], back[at], by[at] = sums[better], self.start[s][better], self.piece[s][better]
-        back, by = back.tolist(), by.tolist()
-        result = []
-        for first, at in zip(self.first.tolist(), self.last.tolist(), strict=True):
-            path = []
-            while at > first:
-                path.append((by[at], back[at]))
-                at = back[at]
-            result.append(path[::-1])
-        return result
+        # All words go back one piece at a time.
+        pieces, starts, words = [by[:0]], [back[:0]], [back[:0]]
+        word, at = np.arange(len(self.first)), self.last
+        while len(word := word[going := at > self.first[word]]):
+            at = at[going]
+            pieces.append(by[at])
+            at = back[at]
+            starts.append(at)
+            words.append(word)
+        start, word = np.concatenate(starts), np.concatenate(words)
+        order = np.argsort(start)
+        return np.concatenate(pieces)[order], start[order], np.searchsorted(word[order], np.arange(len(self.first) + 1))

@@ -21,14 +21,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.llm.files import small_batches
 from strata.llm.langid import _slices
 from strata.llm.lattice import Lattice, Pieces
 from strata.llm.vocabulary import Vocabulary
 
-#: A word with the space before it, or a white space; longer words are cut.
-UNIT = re.compile(r" ?[^ \n\t\r]{1,40}|[ \n\t\r]")
+#: A word or some signs, with the space before, or a white space; longer ones are cut.
+UNIT = re.compile(r" ?\w{1,40}| ?[^\w\s]{1,40}|\s")
 #: Words in the table that every task gets, and words a task remembers besides.
-FREQUENT, REMEMBERED, TOGETHER = 50_000, 300_000, 16_384
+FREQUENT, REMEMBERED, TOGETHER = 100_000, 100_000, 16_384
 
 
 def encode_words(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -95,11 +96,22 @@ class Encoder:
     def __init__(self, vocabulary: Vocabulary, frequent: dict[str, bytes]):
         self.frequent, self.known = frequent, dict(frequent)
         self.pieces, self.scores = Pieces(vocabulary.pieces), np.append(vocabulary.scores, vocabulary.unknown)
-        self.ids = [np.int32(i).tobytes() for i in vocabulary.ids]
-        self.bytes = [np.int32(vocabulary.first_byte + i).tobytes() for i in range(256)]
-
-    def _spelled(self, code: int) -> bytes:
-        return b"".join(self.bytes[x] for x in chr(code).encode())
+        self.ids, self.first_byte = np.array([*vocabulary.ids, -1], np.int32), vocabulary.first_byte
+
+    def _spelled(self, ids: np.ndarray, codes: np.ndarray) -> bytes:
+        """A word's ids, with bytes in place of characters that have none."""
+        spell = lambda c: [self.first_byte + x for x in chr(c).encode()]
+        return np.array([y for i, c in zip(ids.tolist(), codes.tolist(), strict=True) for y in ([i] if i >= 0 else spell(c))], np.int32).tobytes()
+
+    def _learn(self, words: list[str]) -> None:
+        lattice = Lattice(self.pieces, words)
+        pieces, starts, bounds = lattice.best(self.scores)
+        ids, codes = self.ids[pieces], lattice.codes[starts]
+        odd = np.logical_or.reduceat(ids < 0, bounds[:-1])
+        data, ends = ids.tobytes(), (bounds * 4).tolist()
+        self.known.update((w, data[a:z]) for w, a, z in zip(words, ends[:-1], ends[1:], strict=True))
+        for i in np.flatnonzero(odd):
+            self.known[words[i]] = self._spelled(*(x[bounds[i] : bounds[i + 1]] for x in (ids, codes)))
 
     def __call__(self, texts: list[str | None]) -> list[bytes]:
         units = [UNIT.findall(t) if t else [] for t in texts]
@@ -108,9 +120,7 @@ class Encoder:
             self.known = dict(self.frequent)
             new = list(set().union(*units) - self.known.keys())
         for i in range(0, len(new), TOGETHER):
-            lattice = Lattice(self.pieces, part := new[i : i + TOGETHER])
-            for word, path in zip(part, lattice.best(self.scores), strict=True):
-                self.known[word] = b"".join(self.ids[p] if p < self.pieces.n else self._spelled(int(lattice.codes[at])) for p, at in path)
+            self._learn(new[i : i + TOGETHER])
         return [b"".join(map(self.known.__getitem__, u)) for u in units]
 
 
@@ -123,6 +133,7 @@ def encode(docs: DataFrame, text: str, vocabulary: Vocabulary, frequent: int = F
     """
     table = encode_words(_frequent(docs, text, frequent), vocabulary)
     known = {w: np.array(ids, np.int32).tobytes() for w, ids in table.toLocalIterator()}
+    small_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast((vocabulary, known))
     at = docs.columns.index(text)
 
@@ -147,6 +158,7 @@ def decode(encoded: DataFrame, ids: str, vocabulary: Vocabulary, name: str = "de
     """``encoded`` with the text of each row's ``ids``; null for null."""
     spelled = {i: p.encode() for i, p in zip(vocabulary.ids, vocabulary.pieces, strict=True)}
     spelled |= {vocabulary.first_byte + i: bytes([i]) for i in range(256)}
+    small_batches(encoded.sparkSession)
     shared, at = encoded.sparkSession.sparkContext.broadcast(spelled), encoded.columns.index(ids)
 
     def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -52,6 +52,7 @@ class Logistic:
     """Logistic regression with a small penalty, fitted by accelerated descent."""
 
     def __init__(self, x: np.ndarray, y: np.ndarray, penalty: float = 1e-4, steps: int = 400):
+        x = x if len(x) else np.zeros((1, x.shape[1]))
         self.mean, self.scale = x.mean(axis=0), x.std(axis=0) + 1e-3
         z = np.hstack(((x - self.mean) / self.scale, np.ones((len(x), 1)))).astype(np.float32)
         self.weights = np.zeros(z.shape[1], np.float32)
@@ -101,7 +102,7 @@ class Model:
         for known, column in zip(self.values, columns, strict=True):
             at = np.array([known.get(v or "", -1) for v in column])
             x += [at == i for i in range(len(known))]
-        return np.array(x, np.float32).T.reshape(len(texts), -1)
+        return np.array(x, np.float32).T
 
 
 def _features(model: Model, rows: list[tuple]) -> tuple[np.ndarray, np.ndarray]:

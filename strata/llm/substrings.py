@@ -21,6 +21,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -56,7 +57,7 @@ def _load(file: str) -> tuple[pa.Table, np.ndarray, np.ndarray, np.ndarray, Word
     system, path = store(file)
     with system.open_input_file(path) as f:
         docs = pq.read_table(f).combine_chunks()
-    docs = docs.take(pa.compute.sort_indices(docs, sort_keys=[("doc", "ascending")]))
+    docs = docs.take(pc.sort_indices(docs, sort_keys=[("doc", "ascending")]))
     column = docs["text"].combine_chunks()
     data, offsets = text_bytes(column if isinstance(column, pa.Array) else pa.array([], pa.string()))
     ids = docs["doc"].fill_null(NO_ID).to_numpy()
@@ -222,11 +223,13 @@ def drop_repeats(docs: DataFrame, doc_id: str, text: str, span: int = 20, texts:
     (docs.select(F.col(doc_id).cast("long").alias("doc"), F.col(text).alias("text"))
          .write.option("maxRecordsPerFile", DOCUMENTS_PER_FILE).option("compression", "zstd").parquet(folder))
     files = listed(spark, folder, "*.parquet").select(F.col("path").alias("file"), "length").checkpoint()
-    parts = max(LEAST_RANGES, (files.agg(F.sum("length")).first()[0] or 0) // BYTES_PER_RANGE)
-    files = files.select("file").repartition("file")
+    n, size = files.agg(F.count(F.lit(1)), F.coalesce(F.sum("length"), F.lit(0))).first()
+    n, parts = max(1, n), max(LEAST_RANGES, size // BYTES_PER_RANGE)
+    # A count is given with each key: partitions are small but take long, and would be put together.
+    files = files.select("file").repartition(n)
     anchors = files.mapInArrow(_probe(block, parts), SENT).groupBy("part").applyInArrow(_anchors, ANSWER)
-    spans = anchors.groupBy("file").applyInArrow(_extend(block, span, parts), SENT)
+    spans = anchors.repartition(n, "file").groupBy("file").applyInArrow(_extend(block, span, parts), SENT)
     later = spans.groupBy("part").applyInArrow(_settle, ANSWER)
     every = later.unionByName(files.select("file", F.lit(None).cast("binary").alias("keys")))
-    result = every.groupBy("file").applyInArrow(_strip(span, texts), RESULT)
+    result = every.repartition(n, "file").groupBy("file").applyInArrow(_strip(span, texts), RESULT)
     return result.withColumnRenamed("doc", doc_id)

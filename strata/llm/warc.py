@@ -203,5 +203,4 @@ def read_archives(archives: DataFrame, payloads: bool = True) -> DataFrame:
                 if rows:
                     yield pa.RecordBatch.from_pylist(rows, schema=types)
 
-    # Named archives are few and equal in size: one task reads a few of them.
-    return archives.repartition(F.col("archive")).mapInArrow(read, RECORDS)
+    return archives.repartition(max(1, archives.count())).mapInArrow(read, RECORDS)
