@@ -69,14 +69,21 @@ def podium_chance(results: DataFrame, qualifying: DataFrame, races: DataFrame,
                           features, "podium", train_until)
 
 
+#: Finish statuses of entries that did not start, and of starters that did not retire.
+NEVER_STARTED = ["Withdrew", "Did not qualify", "Did not prequalify"]
+NOT_RETIRED = ["Disqualified", "Excluded", "Not classified"]
+
+
 def retirement_risk(results: DataFrame, statuses: DataFrame, races: DataFrame,
                     train_until: int = TRAIN_UNTIL) -> DataFrame:
-    """Probability that an entry retires (a status other than finished or
-    lapped)."""
+    """Probability that an entry retires: it started, and its status is neither
+    finished, lapped nor a steward's decision.  Entries that never started are
+    left out."""
     status = F.col("status")
-    retired = ~((status == "Finished") | status.startswith("+"))
+    retired = ~((status == "Finished") | status.startswith("+") | status.isin(NOT_RETIRED))
     entries = (results.join(races.select("raceId", "year"), "raceId")
                       .join(statuses.select("statusId", "status"), "statusId")
+                      .filter(~status.isin(NEVER_STARTED))
                       .select("resultId", "raceId", "driverId", "constructorId", "year",
                               F.col("grid").cast("double").alias("grid"),
                               retired.cast("double").alias("retired")))

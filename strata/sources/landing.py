@@ -7,7 +7,6 @@ extract (batch) each row arrived in.
 
 from __future__ import annotations
 
-import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,8 +36,6 @@ class LandingZone:
 
     def exists(self, table: str) -> bool:
         """True if the landing table was delivered."""
-        if "://" not in self.root and not self.root.startswith("file:"):
-            return os.path.exists(self.path(table))
         fs, jvm = self._fs
         return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(self.path(table))))
 

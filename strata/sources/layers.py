@@ -293,8 +293,9 @@ class BronzeTable(_Table):
         the newest loaded one is rejected before anything is written.
         """
         df = conform(df, self.schema)
-        counts = [(r[0], r[1]) for r in
-                  df.groupBy(stamp).agg(F.count(F.lit(1))).collect() if r[0] is not None]
+        counts = [(r[0], r[1]) for r in df.groupBy(stamp).agg(F.count(F.lit(1))).collect()]
+        if any(s is None for s, _ in counts):
+            raise ValueError(f"{self.name}: rows without a batch stamp in {stamp}")
         loaded = {r.batch_stamp for r in self.batches()}
         new = sorted((s, n) for s, n in counts if s not in loaded)
         if not new:
@@ -490,9 +491,10 @@ class VersionedTable(_Table):
         table_cols = [f.name for f in schema.fields]
         timestamp = timestamp or _now()
         done = self.applied_until()
-        pending = df if done is None else df.filter(F.col(batch) > F.lit(done))
-        rows_of = {r[0]: r[1] for r in pending.groupBy(batch).count().collect()
-                   if r[0] is not None}
+        pending = df if done is None else df.filter(F.col(batch).isNull() | (F.col(batch) > F.lit(done)))
+        rows_of = {r[0]: r[1] for r in pending.groupBy(batch).count().collect()}
+        if None in rows_of:
+            raise ValueError(f"{self.name}: rows without a batch stamp in {batch}")
         stamps = sorted(rows_of)
         if not stamps:
             return []

@@ -44,16 +44,20 @@ def read_typed(df: DataFrame, declared: Mapping[str, str]) -> DataFrame:
     NULL in every text column; other columns keep their type and bytes.
 
     A value that is neither NULL, ``\\N`` nor a valid literal fails the query
-    with an error naming the column.
+    with an error naming the column, whichever columns the query uses.
     """
+    faults = [F.when(~value_fits(F.col(n), t), F.concat(F.lit(f"column {n}: value does not fit {t}: "), F.col(n)))
+              for n, t in declared.items() if n in df.columns]
+    if faults:
+        fault = F.coalesce(*faults)
+        df = df.filter(F.when(fault.isNotNull(), F.raise_error(fault).cast("boolean")).otherwise(F.lit(True)))
     out = []
     for f in df.schema.fields:
         c = F.col(f.name)
         if f.name in declared:
+            # The plan may compute a column before the filter: a bad value must not fail there.
             t = declared[f.name]
-            checked = F.when(~value_fits(c, t), F.raise_error(
-                F.concat(F.lit(f"column {f.name}: value does not fit {t}: "), c)))
-            out.append(F.coalesce(checked.cast(t), typed_value(c, t)).alias(f.name))
+            out.append(F.when(~_missing(c), c.try_cast(t)).alias(f.name))
         elif isinstance(f.dataType, T.StringType):
             out.append(F.when(c != F.lit(NULL_TOKEN), c).alias(f.name))
         else:

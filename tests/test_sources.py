@@ -52,7 +52,7 @@ def test_csv_round_trip_keeps_awkward_text(spark, tmp_path):
         [(1, 'Circuit "Gilles", Île', "a\nb", "&amp;", "  pad ", "\\N", 1.25)],
         "id long, name string, note string, ent string, pad string, alt string, lat double")
     write_csv(df, str(tmp_path / "c"))
-    back = read_csv(spark, str(tmp_path / "c"), schema=df.schema)
+    back = read_csv(spark, str(tmp_path / "c"), schema=df.schema, multi_line=True)
     assert back.collect() == df.collect()
     inferred = {r.column_name: r.inferred_type
                 for r in inferred_columns(spark, str(tmp_path / "c")).collect()}
@@ -63,4 +63,4 @@ def test_csv_rejects_reordered_header(spark, tmp_path):
     df = spark.createDataFrame([(1, "a")], "id long, name string")
     write_csv(df.select("name", "id"), str(tmp_path / "r"))
     with pytest.raises(Exception):
-        read_csv(spark, str(tmp_path / "r"), schema=df.schema).collect()
+        read_csv(spark, str(tmp_path / "r"), schema=df.schema, multi_line=True).collect()
