@@ -55,7 +55,7 @@ def test_csv_round_trip_keeps_awkward_text(spark, tmp_path):
     back = read_csv(spark, str(tmp_path / "c"), schema=df.schema, multi_line=True)
     assert back.collect() == df.collect()
     inferred = {r.column_name: r.inferred_type
-                for r in inferred_columns(spark, str(tmp_path / "c")).collect()}
+                for r in inferred_columns(spark, str(tmp_path / "c"), multi_line=True).collect()}
     assert inferred["id"] == "int" and inferred["alt"] == "string" and inferred["lat"] == "double"
 
 
