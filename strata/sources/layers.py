@@ -81,6 +81,9 @@ def _identifier(name: str) -> str:
     return name
 
 
+# Marks a row in a change set that takes its key out of the table.
+GONE = "__gone"
+
 # Rows per written file; a batch larger than this is spread over several
 # tasks so no single task writes a whole extract.
 ROWS_PER_FILE = 4_000_000
@@ -396,20 +399,24 @@ class VersionedTable(_Table):
 
     def _resolve(self, base: int, changes: Sequence[int]) -> DataFrame:
         """Snapshot ``base`` plus change sets, keeping per key the highest
-        version's row; rows with a NULL key part are all kept."""
+        version's row unless that takes the key out; rows with a NULL key part
+        are all kept."""
         schema = self.schema
-        with_version = T.StructType(list(schema.fields) + [T.StructField("version", T.LongType())])
-        snapshot = (self.spark.read.schema(schema).parquet(self._snapshot_path(base))
-                        .withColumn("version", F.lit(base).cast("bigint")))
+        with_version = T.StructType([*schema.fields, T.StructField(GONE, T.BooleanType()),
+                                     T.StructField("version", T.LongType())])
+        snapshot = self.spark.read.schema(schema).parquet(self._snapshot_path(base))
         if not changes:
-            return snapshot.drop("version")
+            return snapshot
+        snapshot = (snapshot.withColumn(GONE, F.lit(False))
+                            .withColumn("version", F.lit(base).cast("bigint")))
         deltas = (self.spark.read.schema(with_version)
                       .option("basePath", self.changes_path)
                       .parquet(*[f"{self.changes_path}/version={v}" for v in changes]))
         both = snapshot.unionByName(deltas)
         newest = F.max("version").over(Window.partitionBy(*self.keys))
         keep = key_has_null(self.keys) | (F.col("version") == newest)
-        return both.withColumn("__keep", keep).filter("__keep").drop("__keep", "version")
+        return (both.withColumn("__keep", keep).filter("__keep")
+                    .filter(~F.coalesce(GONE, F.lit(False))).drop("__keep", GONE, "version"))
 
     # writes ----------------------------------------------------------------
 
@@ -437,6 +444,21 @@ class VersionedTable(_Table):
         self.register_view()
         return version
 
+    def apply_changes(self, changes: DataFrame, gone: str,
+                      timestamp: dt.datetime | None = None) -> int:
+        """Put each row in place of the one with its key, or take the key out where
+        the column ``gone`` is true, as a new version that holds only the changes.
+
+        Keys must be unique and not NULL.  Nothing is counted, so the version has no
+        row counts; ``overwrite(read())`` writes the next snapshot.
+        """
+        version = self.head() + 1
+        (conform(changes, self.schema, keep=[gone]).withColumnRenamed(gone, GONE)
+            .write.mode("overwrite").parquet(f"{self.changes_path}/version={version}"))
+        self._append_history([{"version": version, "timestamp": timestamp or _now(),
+                               "operation": "CHANGE", "snapshot": False, "changes": True}])
+        return version
+
     def restore(self, version: int, timestamp: dt.datetime | None = None) -> int:
         """Make ``version`` current by writing it again as a new version.
         Later versions stay readable.  Unknown versions raise and add nothing."""

@@ -2,12 +2,12 @@
 
 Each job takes a streaming DataFrame of landing rows and a folder for its
 outputs and checkpoint.  Progress lives in the checkpoint, so a stopped job
-restarted with the same folder resumes without losing or doubling rows:
-file sinks commit through their own log, and the silver upsert skips
-batches its history already holds.
+restarted with the same folder resumes without losing or doubling rows: file
+sinks commit through their own log, and a micro-batch that runs again finds
+the rows it appended before.
 
-Extracts must arrive whole, never split across micro-batches (a source that
-delivers one file per extract does that); one micro-batch may hold several.
+An extract may be split over any number of micro-batches, and one micro-batch
+may hold several extracts.
 """
 
 from __future__ import annotations
@@ -15,16 +15,16 @@ from __future__ import annotations
 import sys
 
 import json
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from strata.operators.current import conflicting_keys
 from strata.sources.layers import LayerStore
 
 # The pandas functions below run in Python workers, which need not have this
@@ -34,6 +34,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 LAP_KEY = ["raceId", "driverId", "lap"]
 STOP_KEY = ["raceId", "driverId", "stop"]
+BATCH_ID = "batch_id"
 
 
 def _run(query_builder, checkpoint: str) -> None:
@@ -44,43 +45,91 @@ def _run(query_builder, checkpoint: str) -> None:
         raise query.exception()
 
 
-def ingest_distinct(stream: DataFrame, out: str, keys: list[str] = LAP_KEY,
-                    stamp: str = "extract_ts") -> None:
-    """Append stream rows to a bronze folder with ``ingestion_timestamp``,
-    dropping a row whose (keys, stamp) was already appended.
+def appended(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+    """The rows that a job appended to ``folder``, with their extract's number in
+    ``batch_id``, by which the files are laid out."""
+    return spark.read.schema(T.StructType([*schema.fields, T.StructField(BATCH_ID, T.LongType())])).parquet(folder)
+
 
-    The watermark on the stamp lets the de-duplication state forget stamps
-    older than the newest one seen: a replayed old extract falls behind the
-    watermark and is dropped, so state stays bounded by one extract.
+def _append_new(batch: DataFrame, folder: str, keys: Sequence[str], stamp: str) -> list[int]:
+    """Append the rows whose ``keys`` their extract does not hold yet; NULLs are equal.
+
+    Only the folders of the batch's own extracts are read.  Returns the numbers
+    of these extracts, one for each stamp in the batch.
     """
-    deduped = (stream.withWatermark(stamp, "0 seconds")
-                     .dropDuplicates([*keys, stamp])
-                     .withColumn("ingestion_timestamp", F.col(stamp)))
-    _run(deduped.writeStream.format("parquet").option("path", f"{out}/bronze")
-                .outputMode("append"), f"{out}/checkpoint")
+    numbered = batch.withColumn(BATCH_ID, F.unix_micros(stamp))
+    extracts = [r[0] for r in numbered.select(BATCH_ID).distinct().collect()]
+    if None in extracts:
+        raise ValueError(f"rows without a batch stamp in {stamp}")
+    if not extracts:
+        return []
+    rows = numbered.dropDuplicates([BATCH_ID, *keys])
+    # Without rows this only makes the folder, so that it can be read.
+    numbered.limit(0).write.mode("append").partitionBy(BATCH_ID).parquet(folder)
+    held = appended(batch.sparkSession, folder, batch.schema).filter(F.col(BATCH_ID).isin(extracts))
+    same = reduce(lambda a, b: a & b, [F.col(f"new.`{k}`").eqNullSafe(F.col(f"held.`{k}`")) for k in [BATCH_ID, *keys]])
+    (rows.alias("new").join(held.alias("held"), same, "left_anti")
+         .write.mode("append").partitionBy(BATCH_ID).parquet(folder))
+    return extracts
+
+
+def ingest_distinct(stream: DataFrame, out: str, keys: Sequence[str] = LAP_KEY,
+                    stamp: str = "extract_ts") -> None:
+    """Append stream rows to the folder ``bronze`` with ``ingestion_timestamp``,
+    leaving out a row whose (keys, stamp) was already appended."""
+    def apply(batch: DataFrame, epoch: int) -> None:
+        _append_new(batch.withColumn("ingestion_timestamp", F.col(stamp)), f"{out}/bronze", keys, stamp)
 
+    _run(stream.writeStream.foreachBatch(apply), f"{out}/checkpoint")
+
+
+def _per_extract(rows: DataFrame, keys: Sequence[str], stamp: str) -> DataFrame:
+    """How many different rows each extract holds for a key, and one of them."""
+    return rows.groupBy(*keys, stamp).agg(
+        F.count(F.lit(1)).alias("n"), F.first(F.struct(*[F.col(f"`{c}`") for c in rows.columns])).alias("row"))
 
-def upsert_stream(stream: DataFrame, store: LayerStore, table: str, keys: list[str],
-                  out: str, stamp: str = "extract_ts") -> None:
-    """Upsert each micro-batch into a silver table, one version per extract.
 
-    Keys holding two different rows in one extract are held out of that
-    upsert and appended to a report; the rest apply.  A replayed micro-batch
-    changes nothing, as the table skips extracts its history holds.
+def _newest_single(per_extract: DataFrame, keys: Sequence[str], stamp: str) -> DataFrame:
+    """Per key its row from the newest extract that holds just one."""
+    return (per_extract.filter("n = 1").groupBy(*keys).agg(F.max_by("row", stamp).alias("row")))
+
+
+def upsert_stream(stream: DataFrame, store: LayerStore, table: str, keys: Sequence[str],
+                  out: str, stamp: str = "extract_ts") -> None:
+    """Keep a silver table current: per key, its row from the newest extract that
+    holds just one row for it.
+
+    Every micro-batch is appended to the folder ``bronze``, and the keys it touches
+    are settled again from there, so a second row for a key that comes in a later
+    part of an extract takes back what an earlier part had put into silver.  Such
+    keys are listed once per extract in the folder ``conflicts``.  Older extracts
+    are read only for them.  Rows whose key has a NULL part match nothing and stay
+    in bronze.  A micro-batch writes its changes only; the run ends with one snapshot.
     """
-    silver = store.silver(table, keys)
+    silver, bronze, keys = store.silver(table, keys), f"{out}/bronze", list(keys)
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        if not silver.exists():
+        batch.persist()
+        extracts = _append_new(batch, bronze, batch.columns, stamp)
+        if extracts:
             silver.create(batch.schema)
-        distinct = batch.dropDuplicates()
-        conflicts = conflicting_keys(distinct, keys, [stamp]).select(stamp, *keys)
-        conflicts.withColumn("epoch", F.lit(epoch)).write.mode("append") \
-                 .parquet(f"{out}/conflicts")
-        clean = distinct.join(conflicts, [stamp, *keys], "left_anti").select(*batch.columns)
-        silver.upsert_batches(clean, stamp)
+            touched = batch.select(*keys).dropna().distinct()
+            held = appended(batch.sparkSession, bronze, batch.schema)
+            since = F.col(BATCH_ID) >= min(extracts)
+            recent = _per_extract(held.filter(since).drop(BATCH_ID).join(touched, keys, "left_semi"), keys, stamp)
+            found = _newest_single(recent, keys, stamp)
+            if _append_new(recent.filter("n > 1").select(*keys, stamp), f"{out}/conflicts", keys, stamp):
+                unsettled = touched.join(found, keys, "left_anti")
+                older = held.filter(~since).drop(BATCH_ID).join(unsettled, keys, "left_semi")
+                found = found.unionByName(_newest_single(_per_extract(older, keys, stamp), keys, stamp))
+            silver.apply_changes(touched.join(found, keys, "left").select(
+                *[F.col(k) if k in keys else F.col("row")[k].alias(k) for k in batch.columns],
+                F.col("row").isNull().alias("gone")), "gone")
+        batch.unpersist()
 
     _run(stream.writeStream.foreachBatch(apply), f"{out}/checkpoint")
+    if silver.exists() and not silver.versions()[-1].snapshot:
+        silver.overwrite(silver.read())
 
 
 RUNNING_ORDER = T.StructType([
