@@ -30,7 +30,8 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, source_dir: str) -> D
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents without passages that an earlier one holds; those left empty go."""
     left = substrings.drop_repeats(docs, "doc_id", "text").filter("n_words > n_removed").select("doc_id", "text")
-    return (docs.drop("text", "n_chars").join(left, "doc_id")
+    # Spark cannot foresee the size of these texts and would broadcast them.
+    return (docs.drop("text", "n_chars").join(left.hint("merge"), "doc_id")
                 .withColumn("n_chars", F.length("text").cast("long")).select(docs.columns))
 
 
