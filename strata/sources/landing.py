@@ -7,9 +7,14 @@ extract (batch) each row arrived in.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+from strata.sources.csv import read_csv
+from strata.sources.manifest import TableSpec
 
 
 class LandingZone:
@@ -47,6 +52,28 @@ class LandingZone:
         return self.table(table)
 
 
+class CsvLanding(LandingZone):
+    """Landing tables delivered as headed CSV, under the manifest's file names.
+
+    Column types are inferred unless ``schemas`` has the table; ``null_value`` and
+    ``multi_line`` are those of ``read_csv``.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, specs: Sequence[TableSpec],
+                 schemas: Mapping[str, T.StructType] | None = None,
+                 null_value: str | None = None, multi_line: bool = False):
+        super().__init__(spark, root)
+        self.files = {s.table_name: s.file_name for s in specs}
+        self.schemas = schemas or {}
+        self.options = {"null_value": null_value, "multi_line": multi_line}
+
+    def path(self, table: str) -> str:
+        return f"{self.root}/{self.files[table]}"
+
+    def table(self, table: str) -> DataFrame:
+        return read_csv(self.spark, self.path(table), self.schemas.get(table), **self.options)
+
+
 def landing(spark: SparkSession, source_dir: str) -> LandingZone:
     """Shorthand used by the jobs: the landing zone at ``source_dir``."""
     return LandingZone(spark, source_dir)
