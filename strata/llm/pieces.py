@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +31,8 @@ from strata.llm.vocabulary import Vocabulary
 UNIT = re.compile(r" ?\w{1,40}| ?[^\w\s]{1,40}|\s")
 #: Words in the table that every task gets, and words a task remembers besides.
 FREQUENT, REMEMBERED, TOGETHER = 100_000, 100_000, 16_384
+#: Tasks that segment the words of that table.
+WORD_TASKS = 48
 
 
 def encode_words(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -131,7 +134,8 @@ def encode(docs: DataFrame, text: str, vocabulary: Vocabulary, frequent: int = F
     character comes back when the ids are decoded.  Null gives null, an empty text
     no ids.
     """
-    table = encode_words(_frequent(docs, text, frequent), vocabulary)
+    # Few bytes, but each word takes long; a given number of partitions is kept as it is.
+    table = encode_words(_frequent(docs, text, frequent).repartition(WORD_TASKS, "word"), vocabulary)
     known = {w: np.array(ids, np.int32).tobytes() for w, ids in table.toLocalIterator()}
     small_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast((vocabulary, known))
@@ -154,17 +158,31 @@ def _with(docs: DataFrame, column: str) -> str:
     return ", ".join([*(f"`{n.replace('`', '``')}` {t}" for n, t in docs.dtypes), column])
 
 
+def _joined(ids: pa.ListArray, texts: pa.Array) -> pa.Array:
+    """The text of each list of ids, taken from ``texts`` for all of them at once."""
+    taken = texts.take(ids.flatten())
+    _, offsets, data = taken.buffers()
+    ends = np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False))
+    offsets = np.frombuffer(offsets, np.int32)[np.concatenate(([0], ends)).astype(np.int64)] if len(taken) else np.zeros(len(ids) + 1, np.int32)
+    joined = pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(offsets), data or pa.py_buffer(b"")])
+    return pc.if_else(ids.is_null(), None, joined.cast(pa.string()))
+
+
 def decode(encoded: DataFrame, ids: str, vocabulary: Vocabulary, name: str = "decoded") -> DataFrame:
-    """``encoded`` with the text of each row's ``ids``; null for null."""
-    spelled = {i: p.encode() for i, p in zip(vocabulary.ids, vocabulary.pieces, strict=True)}
+    """``encoded`` with the text of each row's ``ids``; null for null.
+
+    Nulls among the ids and control pieces add no text.  Ids outside the vocabulary,
+    and bytes that are no UTF-8, raise an error.
+    """
+    spelled = dict(zip(vocabulary.ids, map(str.encode, vocabulary.pieces), strict=True))
     spelled |= {vocabulary.first_byte + i: bytes([i]) for i in range(256)}
+    texts = [spelled.get(i, b"") for i in range(max(spelled) + 1)]
     small_batches(encoded.sparkSession)
-    shared, at = encoded.sparkSession.sparkContext.broadcast(spelled), encoded.columns.index(ids)
+    shared, at = encoded.sparkSession.sparkContext.broadcast(texts), encoded.columns.index(ids)
 
     def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        piece = shared.value.__getitem__
+        texts = pa.array(shared.value, pa.binary())
         for b in batches:
-            texts = [None if x.as_py() is None else b"".join(map(piece, x.values.to_pylist())).decode() for x in b.column(at)]
-            yield pa.RecordBatch.from_arrays([*b.columns, pa.array(texts, pa.string())], [*b.schema.names, name])
+            yield pa.RecordBatch.from_arrays([*b.columns, _joined(b.column(at), texts)], [*b.schema.names, name])
 
     return encoded.mapInArrow(mapped, _with(encoded, f"{name} string"))

@@ -65,6 +65,17 @@ def test_texts_come_back_when_decoded(spark):
     assert pieces.encode(docs.limit(0), "text", vocabulary).count() == 0
 
 
+def test_ids_without_text_add_none_and_wrong_ids_fail(spark):
+    vocabulary = load_vocabulary()
+    letter, byte = vocabulary.ids[vocabulary.pieces.index("a")], vocabulary.first_byte
+    rows = spark.createDataFrame([(1, [letter, None, 1, letter]), (2, None), (3, []), (4, [byte + 0xC3, byte + 0xA9])], "n int, ids array<int>")
+    decoded = pieces.decode(rows, "ids", vocabulary, "text").orderBy("n").collect()
+    assert [r.text for r in decoded] == ["aa", None, "", "é"]
+    for wrong in ([10**6], [byte + 0xC3]):
+        with pytest.raises(Exception, match="Arrow"):
+            pieces.decode(spark.createDataFrame([(wrong,)], "ids array<int>"), "ids", vocabulary).collect()
+
+
 @pytest.fixture(scope="module")
 def documents(spark, sf001):
     return spark.read.parquet(f"{sf001}/documents.parquet")
