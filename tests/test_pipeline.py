@@ -38,3 +38,19 @@ def test_catchup_resumes_after_stop(spark, tmp_path, sf0001):
     assert resumed.exceptAll(clean).count() == 0 and clean.exceptAll(resumed).count() == 0
     # A second catch-up has nothing left to apply.
     assert pipeline.refresh_silver_table(store, spec, clock, catch_up=True) == []
+
+
+def test_load_goes_on_after_a_stale_batch(spark, tmp_path):
+    specs = [TableSpec.of(name, None, ["id"]) for name in ("late", "absent", "fresh")]
+
+    def land(folder: str, **days: int) -> LandingZone:
+        for name, day in days.items():
+            (spark.createDataFrame([(1, dt.datetime(2026, 1, day))], "id int, extract_ts timestamp")
+                  .write.parquet(str(tmp_path / folder / f"{name}.parquet")))
+        return LandingZone(spark, str(tmp_path / folder))
+
+    store = LayerStore(spark, str(tmp_path / "store"), database_prefix="stale_")
+    pipeline.load_bronze(store, land("first", late=9, fresh=9), specs)
+    loads = pipeline.load_bronze(store, land("second", late=2, fresh=16), specs)
+    assert [(x.table_name, x.status, x.batches_added, x.rows_added, x.bronze_rows) for x in loads] == [
+        ("late", "rejected", 0, 0, 1), ("absent", "missing", 0, 0, 0), ("fresh", "loaded", 1, 1, 2)]
