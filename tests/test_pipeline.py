@@ -54,3 +54,16 @@ def test_load_goes_on_after_a_stale_batch(spark, tmp_path):
     loads = pipeline.load_bronze(store, land("second", late=2, fresh=16), specs)
     assert [(x.table_name, x.status, x.batches_added, x.rows_added, x.bronze_rows) for x in loads] == [
         ("late", "rejected", 0, 0, 1), ("absent", "missing", 0, 0, 0), ("fresh", "loaded", 1, 1, 2)]
+
+
+def test_one_refresh_stamps_all_tables_alike(spark, tmp_path):
+    specs = [TableSpec.of(name, None, ["id"]) for name in ("one", "two")]
+    for name in ("one", "two"):
+        (spark.createDataFrame([(1, dt.datetime(2026, 1, 5)), (2, dt.datetime(2026, 1, 5))], "id int, extract_ts timestamp")
+              .write.parquet(str(tmp_path / "landing" / f"{name}.parquet")))
+    zone = LandingZone(spark, str(tmp_path / "landing"))
+    store = LayerStore(spark, str(tmp_path / "store"), database_prefix="clock_")
+    pipeline.load_bronze(store, zone, specs)
+    pipeline.refresh_silver(store, specs, zone)
+    stamps = [r[0] for s in specs for r in store.silver(s.table_name, s.keys).read().select("processed_timestamp").collect()]
+    assert len(stamps) == 4 and len(set(stamps)) == 1 and stamps[0] is not None
