@@ -19,6 +19,7 @@ import re
 from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from itertools import count
 
 import pyarrow as pa
 import xxhash
@@ -181,8 +182,9 @@ def shared_lines(pages: DataFrame, page_id: str, url: str, page: str) -> DataFra
 def main_text(pages: DataFrame, page_id: str, url: str, page: str) -> DataFrame:
     """(``page_id``, ``url``, ``text``, ``n_chars``) of every page.
 
-    A page with an article gives the article's lines.  Any other gives the lines that
-    are neither shared with its neighbour nor marked as menus, notices and the like.
+    The text has the lines of articles and, in page order with them, all other lines
+    that are neither shared with the page's neighbour nor marked as menus, notices and
+    the like.
     Character references are decoded and white space inside a line is one space.
     Null and empty pages give an empty text; pages without a host have no neighbour.
     """
@@ -193,10 +195,9 @@ def main_text(pages: DataFrame, page_id: str, url: str, page: str) -> DataFrame:
         for b in batches:
             texts = []
             for source, gone in zip(b.column(2), b.column(3), strict=True):
-                lines, gone = page_lines(source.as_py()), set(gone.as_py() or ())
-                article = [t for t, where in lines if where == IN_ARTICLE]
-                rest = [x for x in lines if x[1] != IN_ARTICLE]
-                texts.append("\n".join(article or [t for i, (t, where) in enumerate(rest) if where == OPEN and i not in gone]))
+                gone, place = set(gone.as_py() or ()), count()
+                texts.append("\n".join(t for t, where in page_lines(source.as_py())
+                                       if where == IN_ARTICLE or next(place) not in gone and where == OPEN))
             yield pa.RecordBatch.from_arrays([b.column(0), b.column(1), pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())],
                                              ["page_id", "url", "text", "n_chars"])
 

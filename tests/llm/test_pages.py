@@ -70,6 +70,17 @@ def test_main_text(spark):
     assert pagetext.main_text(table.limit(0), "page_id", "url", "html").count() == 0
 
 
+def main_texts(spark, rows):
+    table = spark.createDataFrame(rows, "page_id long, url string, html string")
+    return {r.page_id: r.text for r in pagetext.main_text(table, "page_id", "url", "html").collect()}
+
+
+def test_main_text_around_an_article(spark):
+    rows = [(1, "http://a.org/1", page("<div>Our site</div><h1>Headline</h1><article><p>Card</p></article><div>Body</div><div>Since 1990</div>")),
+            (2, "http://a.org/2", page("<div>Our site</div><p>Lead</p><article><p>Story</p></article><div>Since 1990</div>"))]
+    assert main_texts(spark, rows) == {1: "Headline\nCard\nBody", 2: "Lead\nStory"}
+
+
 def test_common_lines_are_longest():
     draw = random.Random(6)
     for _ in range(200):
