@@ -1,8 +1,8 @@
 """The main text of web pages, by comparing each with its nearest neighbour.
 
 Pages of a host are built from one template.  Each page is paired with the page of its
-host whose URL path is next to its own, the text lines of both are aligned by their
-longest common subsequence, and lines that both have are deleted.
+host whose URL path is next to its own and whose text differs, the text lines of both
+are aligned by their longest common subsequence, and lines that both have are deleted.
 
 Two things that a comparison cannot know are read from the markup.  Copies of an
 article share its lines, so lines inside an article element are kept.  Menus and
@@ -18,7 +18,7 @@ import html
 import re
 from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import count
 
 import pyarrow as pa
@@ -136,8 +136,15 @@ def common_lines(one: Sequence[int], two: Sequence[int]) -> list[int]:
     return [*range(start), *middle[::-1], *range(len(one) - end, len(one))]
 
 
-def _outside(lines: list[tuple[str, int]]) -> list[int]:
-    return [xxhash.xxh64_intdigest(t.encode()) - 2**63 for t, where in lines if where != IN_ARTICLE]
+def _hashes(texts: Iterable[str]) -> list[int]:
+    return [xxhash.xxh64_intdigest(t.encode()) - 2**63 for t in texts]
+
+
+def _compared(lines: list[tuple[str, int]]) -> tuple[int, list[int], list[int]]:
+    """What copies of a page have in common, its lines that may be deleted if another
+    page has them, too, and the lines that it can show to others."""
+    content = "\n".join(f"{where} {t}" for t, where in lines if where != DELETED)
+    return (*_hashes([content]), _hashes(t for t, where in lines if where == OPEN), _hashes(t for t, where in lines if where != IN_ARTICLE))
 
 
 def _alike(one: Column, two: Column) -> Column:
@@ -147,36 +154,44 @@ def _alike(one: Column, two: Column) -> Column:
 
 
 def shared_lines(pages: DataFrame, page_id: str, url: str, page: str) -> DataFrame:
-    """(page, shared) of the pages that share lines outside articles with the
-    nearest page of their host: the places of those lines among its own.
+    """(page, shared) of the pages that share unmarked lines outside articles with the
+    nearest other page of their host: the places of those lines among its own.
 
-    The nearest page is the one before or behind in the order of URL paths, whichever
+    Pages of a host that differ in marked lines at most are copies.  They would share
+    everything, so the one with the first URL path is compared for all of them.  The
+    nearest page is the one before or behind in the order of URL paths, whichever
     has more leading path parts in common, and of equal ones that before.
     """
     checkpoint_root(pages.sparkSession)
 
-    def outside(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            lines = [_outside(page_lines(x.as_py())) for x in b.column(2)]
-            yield pa.RecordBatch.from_arrays([b.column(0), b.column(1), pa.array(lines, pa.list_(pa.int64()))], ["page", "url", "lines"])
+            rows = [_compared(page_lines(x.as_py())) for x in b.column(2)]
+            copies, lines, shown = ([r[i] for r in rows] for i in range(3))
+            yield pa.RecordBatch.from_arrays([b.column(0), b.column(1), pa.array(copies, pa.int64()), pa.array(lines, pa.list_(pa.int64())),
+                                              pa.array(shown, pa.list_(pa.int64()))], ["page", "url", "copy", "lines", "shown"])
 
-    slim = pages.select(F.col(page_id).cast("long"), F.col(url).cast("string"), page).mapInArrow(outside, "page long, url string, lines array<long>")
+    slim = pages.select(F.col(page_id).cast("long"), F.col(url).cast("string"), page).mapInArrow(
+        compared, "page long, url string, copy long, lines array<long>, shown array<long>")
     where = F.regexp_replace("url", "^[^/]*//", "")
-    slim = slim.select("page", F.lower(F.split_part(where, F.lit("/"), F.lit(1))).alias("host"), F.regexp_replace(where, "^[^/]*", "").alias("path"), "lines")
-    placed = with_ordinal(slim.filter("host <> ''"), [F.col("host"), F.col("path"), F.col("page")], "n").checkpoint()
-    near = lambda step, name: placed.select((F.col("n") + step).alias("n"), F.struct("host", "path", "lines").alias(name))
+    slim = slim.select("page", F.lower(F.split_part(where, F.lit("/"), F.lit(1))).alias("host"), F.regexp_replace(where, "^[^/]*", "").alias("path"),
+                       "copy", "lines", "shown").filter("host <> ''").checkpoint()
+    first = slim.groupBy("host", "copy").agg(F.min(F.struct("path", "page", "lines", "shown")).alias("first")).select("host", "copy", "first.*")
+    placed = with_ordinal(first, [F.col("host"), F.col("path"), F.col("page")], "n").checkpoint()
+    near = lambda step, name: placed.select((F.col("n") + step).alias("n"), F.struct("host", "path", "shown").alias(name))
     both = placed.join(near(1, "before"), "n", "left").join(near(-1, "behind"), "n", "left")
     close = lambda side: F.when(F.col(f"{side}.host") == F.col("host"), _alike(F.split("path", "/"), F.split(f"{side}.path", "/"))).otherwise(-1)
     chosen = F.when(F.greatest(close("before"), close("behind")) >= 0,
-                    F.when(close("before") >= close("behind"), F.col("before.lines")).otherwise(F.col("behind.lines")))
+                    F.when(close("before") >= close("behind"), F.col("before.shown")).otherwise(F.col("behind.shown")))
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            shared = [common_lines(x.as_py(), y.as_py()) for x, y in zip(b.column(1), b.column(2), strict=True)]
-            yield pa.RecordBatch.from_arrays([b.column(0), pa.array(shared, pa.list_(pa.int32()))], ["page", "shared"])
+            shared = [common_lines(x.as_py(), y.as_py()) for x, y in zip(b.column(2), b.column(3), strict=True)]
+            yield pa.RecordBatch.from_arrays([b.column(0), b.column(1), pa.array(shared, pa.list_(pa.int32()))], ["host", "copy", "shared"])
 
-    return (both.select("page", "lines", chosen.alias("other")).filter("other is not null and arrays_overlap(lines, other)")
-                .mapInArrow(align, "page long, shared array<int>"))
+    shared = (both.select("host", "copy", "lines", chosen.alias("other")).filter("other is not null and arrays_overlap(lines, other)")
+                  .mapInArrow(align, "host string, copy long, shared array<int>"))
+    return slim.filter(F.size("lines") > 0).select("page", "host", "copy").join(shared, ["host", "copy"]).select("page", "shared")
 
 
 def main_text(pages: DataFrame, page_id: str, url: str, page: str) -> DataFrame:
@@ -197,7 +212,7 @@ def main_text(pages: DataFrame, page_id: str, url: str, page: str) -> DataFrame:
             for source, gone in zip(b.column(2), b.column(3), strict=True):
                 gone, place = set(gone.as_py() or ()), count()
                 texts.append("\n".join(t for t, where in page_lines(source.as_py())
-                                       if where == IN_ARTICLE or next(place) not in gone and where == OPEN))
+                                       if where == IN_ARTICLE or where == OPEN and next(place) not in gone))
             yield pa.RecordBatch.from_arrays([b.column(0), b.column(1), pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())],
                                              ["page_id", "url", "text", "n_chars"])
 

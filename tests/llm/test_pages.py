@@ -81,6 +81,14 @@ def test_main_text_around_an_article(spark):
     assert main_texts(spark, rows) == {1: "Headline\nCard\nBody", 2: "Lead\nStory"}
 
 
+def test_copies_do_not_erase_each_other(spark):
+    story = "<div>Our site</div><p>Story</p><p>End</p>"
+    rows = [(1, "http://a.org/n/1", page(story)), (2, "http://a.org/n/1?page=2", page(story, "Start")), (3, "http://a.org/n/1#top", page(story)),
+            (4, "http://a.org/n/2", page("<div>Our site</div><p>Other</p>")), (5, "http://b.org/1", page("<p>Alone</p>")),
+            (6, "http://b.org/1?feed", page("<p>Alone</p>"))]
+    assert main_texts(spark, rows) == {1: "Story\nEnd", 2: "Story\nEnd", 3: "Story\nEnd", 4: "Other", 5: "Alone", 6: "Alone"}
+
+
 def test_common_lines_are_longest():
     draw = random.Random(6)
     for _ in range(200):
