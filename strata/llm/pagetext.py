@@ -37,6 +37,12 @@ ATTRIBUTE = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)
 BLOCKS = frozenset("address article aside blockquote body dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
                    "head header hr html legend li main menu nav ol option p pre section select summary table tbody tfoot thead tr ul".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
+#: Elements whose end tag may be missing: what each start tag ends, and the elements
+#: around it beyond which it ends nothing.
+CELL, ENTRY = ("td", "th"), BLOCKS - {"address", "div", "p"} | {"td", "th"}
+ENDS = {"li": (("li",), ENTRY - {"li"}), **dict.fromkeys(("dt", "dd"), (("dt", "dd"), ENTRY - {"dt", "dd"})), "option": (("option",), ("select", "datalist")),
+        **dict.fromkeys(CELL, (CELL, ("table",))), "tr": (("tr", *CELL), ("table",)),
+        **dict.fromkeys(("tbody", "thead", "tfoot"), (("tbody", "thead", "tfoot", "tr", *CELL), ("table",)))}
 ARTICLE = frozenset(("article", "main"))
 #: Elements, and words in a class, id or role, that mark what is not main text.
 ASIDE = frozenset("aside button dialog footer form menu nav select".split())
@@ -52,6 +58,7 @@ def page_lines(page: str | None) -> list[tuple[str, int]]:
     lines: list[tuple[str, int]] = []
     parts: list[str] = []
     stack: list[tuple[str, int]] = []
+    places: dict[str, list[int]] = defaultdict(list)  # of each tag's open elements in the stack
     state, at, page = OPEN, 0, page or ""
 
     def add(text: str) -> None:
@@ -63,6 +70,19 @@ def page_lines(page: str | None) -> list[tuple[str, int]]:
             lines.append((text, state))
         parts.clear()
 
+    def last(tags: Iterable[str]) -> int:
+        return max((places[t][-1] for t in tags if places[t]), default=-1)
+
+    def leave(place: int) -> None:
+        """Ends the open elements from ``place`` on."""
+        nonlocal state
+        while len(stack) > place:
+            tag, before = stack.pop()
+            places[tag].pop()
+            if before != state:
+                close()
+                state = before
+
     for m in MARKUP.finditer(page):
         add(page[at : m.start()])
         at = m.end()
@@ -74,22 +94,17 @@ def page_lines(page: str | None) -> list[tuple[str, int]]:
         elif tag in ("br", "td", "th"):
             parts.append(" ")
         if m["end"]:
-            if any(t == tag for t, _ in stack[-200:]):
-                while True:
-                    t, before = stack.pop()
-                    if before != state:
-                        close()
-                        state = before
-                    if t == tag:
-                        break
+            if places[tag]:
+                leave(places[tag][-1])
         elif tag not in VOID and not m["rest"].endswith("/"):
-            if tag in BLOCKS:  # ends a paragraph that is still open
-                for i in range(len(stack) - 1, -1, -1):
-                    if stack[i][0] == "p":
-                        state = stack[i][1]
-                        del stack[i:]
-                    if i < len(stack) and stack[i][0] in BLOCKS:
-                        break
+            if tag in BLOCKS and places["p"]:  # ends a paragraph that is still open
+                leave(places["p"][-1])
+            if tag in ENDS:
+                same, around = ENDS[tag]
+                bound = last(around)
+                while (place := last(same)) > bound:
+                    leave(place)
+            places[tag].append(len(stack))
             stack.append((tag, state))
             names = {w for x in ATTRIBUTE.findall(m["rest"]) for w in re.split(r"[\s_-]+", "".join(x).lower())}
             new = state

@@ -89,6 +89,23 @@ def test_copies_do_not_erase_each_other(spark):
     assert main_texts(spark, rows) == {1: "Story\nEnd", 2: "Story\nEnd", 3: "Story\nEnd", 4: "Other", 5: "Alone", 6: "Alone"}
 
 
+def kept(html):
+    return [t for t, where in pagetext.page_lines(html) if where != pagetext.DELETED]
+
+
+@pytest.mark.parametrize("menu", ["<nav><ul>{}</ul></nav>", "<form><select>{}</select></form>", "<nav><table>{}</table></nav>", "<nav>{}</nav>"])
+@pytest.mark.parametrize("entry", ["<li>x", "<option>x", "<tr><td>x", "<dt>x<dd>y", "<span>x"])
+def test_unclosed_elements_end_with_what_holds_them(menu, entry):
+    assert kept(menu.format(entry * 300) + "<article><p>Story</article>") == ["Story"]
+
+
+def test_start_tags_end_their_predecessors():
+    assert kept("<ul><li class=ad>x<li>One<ul><li class=ad>y</ul>Two<li>Three</ul>") == ["One", "Two", "Three"]
+    assert kept("<table><tr><td class=ad>x<td>One<table><tr><td class=ad>y</table>Two<tr><td>Three</table>") == ["One", "Two", "Three"]
+    assert kept("<dl><dt class=ad>x<dd>One</dl>") == ["One"]
+    assert kept("<ul><li class=ad><div><section><li>x</section>y</div></ul>One") == ["One"]
+
+
 def test_common_lines_are_longest():
     draw = random.Random(6)
     for _ in range(200):
