@@ -44,22 +44,37 @@ ENDS = {"li": (("li",), ENTRY - {"li"}), **dict.fromkeys(("dt", "dd"), (("dt", "
         **dict.fromkeys(CELL, (CELL, ("table",))), "tr": (("tr", *CELL), ("table",)),
         **dict.fromkeys(("tbody", "thead", "tfoot"), (("tbody", "thead", "tfoot", "tr", *CELL), ("table",)))}
 ARTICLE = frozenset(("article", "main"))
-#: Elements, and words in a class, id or role, that mark what is not main text.
+#: Elements, and names or beginnings of names in a class, id or role, that mark what
+#: is not main text.  Names of what holds the page's text tell about its layout.
 ASIDE = frozenset("aside button dialog footer form menu nav select".split())
 MARKED = frozenset("ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies "
                    "dialog footer menu modal nav navbar navigation newsletter notice popup promo related respond search share sidebar social sponsored "
                    "subscribe".split())
+HOLDERS = ARTICLE | {"html", "body"}
 IN_ARTICLE, OPEN, DELETED = range(3)
 
 
+def _marked(attributes: str) -> bool:
+    return any(re.split("[_-]", name, maxsplit=1)[0] in MARKED for x in ATTRIBUTE.findall(attributes) for name in "".join(x).lower().split())
+
+
 def page_lines(page: str | None) -> list[tuple[str, int]]:
     """The text lines of a page, one for each block, and where each stands: in an
-    article, elsewhere, or in something marked as no main text."""
-    lines: list[tuple[str, int]] = []
+    article, elsewhere, or in something marked as no main text.
+
+    A name marks nothing if the element holds a main element or an article.  Articles
+    with such a name themselves, as comments are, count only if no other came before.
+    """
+    lines: list[tuple[str, int, int]] = []
     parts: list[str] = []
-    stack: list[tuple[str, int]] = []
+    # A state is where the text stands and the innermost element around it with a name
+    # that marks it; 0 is none.  For each of those elements, the next one around it is
+    # kept, or None once it is known to hold an article.
+    stack: list[tuple[str, tuple[int, int]]] = []
+    named: list[int | None] = [None]
+    articles = False
     places: dict[str, list[int]] = defaultdict(list)  # of each tag's open elements in the stack
-    state, at, page = OPEN, 0, page or ""
+    state, at, page = (OPEN, 0), 0, page or ""
 
     def add(text: str) -> None:
         if text:
@@ -67,7 +82,7 @@ def page_lines(page: str | None) -> list[tuple[str, int]]:
 
     def close() -> None:
         if text := " ".join(html.unescape("".join(parts)).split()):
-            lines.append((text, state))
+            lines.append((text, *state))
         parts.clear()
 
     def last(tags: Iterable[str]) -> int:
@@ -106,19 +121,27 @@ def page_lines(page: str | None) -> list[tuple[str, int]]:
                     leave(place)
             places[tag].append(len(stack))
             stack.append((tag, state))
-            names = {w for x in ATTRIBUTE.findall(m["rest"]) for w in re.split(r"[\s_-]+", "".join(x).lower())}
-            new = state
-            if state != DELETED:
-                if tag in ASIDE or names & MARKED or tag == "header" and state != IN_ARTICLE:
-                    new = DELETED
+            where, name = state
+            marked = _marked(m["rest"])
+            if where != DELETED:
+                if tag in ASIDE or tag == "header" and where != IN_ARTICLE:
+                    where = DELETED
                 elif tag in ARTICLE:
-                    new = IN_ARTICLE
-            if new != state:
+                    where = IN_ARTICLE
+                    if tag == "main" or not marked or not articles:
+                        around = name
+                        while named[around] is not None:
+                            named[around], around = None, named[around]
+                    articles = articles or tag == "article"
+                elif marked and tag not in HOLDERS:
+                    named.append(name)
+                    name = len(named) - 1
+            if (where, name) != state:
                 close()
-                state = new
+                state = where, name
     add(page[at:])
     close()
-    return lines
+    return [(text, where if named[name] is None else DELETED) for text, where, name in lines]
 
 
 def common_lines(one: Sequence[int], two: Sequence[int]) -> list[int]:

@@ -106,6 +106,17 @@ def test_start_tags_end_their_predecessors():
     assert kept("<ul><li class=ad><div><section><li>x</section>y</div></ul>One") == ["One"]
 
 
+@pytest.mark.parametrize("html", [
+    '<body class="right-sidebar"><p>Story</body>', '<body class="sidebar-right"><p>Story</body>', '<html class="menu"><p>Story</html>',
+    '<div class="content has-sidebar"><p>Story</div>', '<article class="post comment-open"><p>Story</article>', '<main id="search"><p>Story</main>',
+    '<div class="sidebar-left"><div id="menu-open"><div class="ad">buy</div><article><p>Story</article></div></div>',
+    '<div class="sidebar-left"><article class="post comment-open"><p>Story</article><p class="share">Share</div>',
+    '<div class="ad-box">buy</div><p>Story<div class="x comments">First!</div>',
+    '<main><article><p>Story</article><div id="comments"><p>First!<article class="comment-body">Second!</article></div></main>'])
+def test_names_of_the_layout_delete_no_main_text(html):
+    assert kept(html) == ["Story"]
+
+
 def test_common_lines_are_longest():
     draw = random.Random(6)
     for _ in range(200):
