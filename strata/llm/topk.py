@@ -5,7 +5,9 @@ in the order of the largest inner product that any of their vectors could have,
 left out for each query whose kth score so far is higher.  A first pass over one
 shard gives every query a kth score; all other shards start from it.
 
-Queries travel to the shards in blocks, and a task holds one shard and one block.
+Queries travel to the shards in blocks, each of which gets its own copy of the shard, so
+a task needs to hold one shard and one block only.  Blocks are small in the first pass,
+where one shard has to serve many tasks, and as large as shards afterwards.
 """
 
 from __future__ import annotations
@@ -143,23 +145,28 @@ def top_k(vectors: DataFrame, vec_id: str, vector: str, is_query: str, k: int =
     checkpoint_root(vectors.sparkSession)
     fit = F.col("v").isNotNull() & F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     rows = vectors.select(F.col(vec_id).cast("long").alias("id"), F.col(vector).alias("v"), F.col(is_query).alias("ask")).filter(fit)
-    n, width = rows.agg(F.count(F.lit(1)), F.max(F.size("v"))).first()
+    n, width, queries = rows.agg(F.count(F.lit(1)), F.max(F.size("v")), F.count_if("ask")).first()
     shards = max(2, -(-n // SHARD_ROWS))
     full = F.concat("v", F.array_repeat(F.lit(0.0), F.lit(width or 0) - F.size("v")))
     rows = rows.select(F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int").alias("shard"), "id", full.alias("v"), "ask")
     held = rows.select("shard", F.lit(False).alias("ask"), F.lit(LEAST).alias("floor"), "id", "v")
     asked = rows.filter("ask").select("id", "v")
 
-    def search(candidates: DataFrame, asked: DataFrame, first: int, last: int) -> DataFrame:
-        """Every query goes to each of the shards, with the score it must reach."""
-        put = asked.select(F.explode(F.sequence(F.lit(first), F.lit(last))).alias("shard"), F.lit(True).alias("ask"), "floor", "id", "v")
-        return (candidates.unionByName(put).repartition(shards, "shard").sortWithinPartitions("shard", "ask")
-                          .mapInArrow(_searched(k), RESULT))
-
-    start = search(held.filter("shard = 0"), asked.withColumn("floor", F.lit(LEAST)), 0, 0).checkpoint()
+    def search(candidates: DataFrame, asked: DataFrame, first: int, last: int, together: int) -> DataFrame:
+        """Every query goes to each of the shards, with the score it must reach, and
+        about ``together`` queries share a copy of a shard."""
+        blocks = max(1, -(-queries // together))
+        copies = candidates.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+        put = asked.select(F.explode(F.sequence(F.lit(first), F.lit(last))).alias("shard"), F.lit(True).alias("ask"), "floor", "id", "v",
+                           F.pmod(F.xxhash64("id", F.lit(1)), F.lit(blocks)).cast("int").alias("block"))
+        copy = F.col("shard").cast("long") * blocks + F.col("block")
+        return (copies.unionByName(put).select(copy.alias("shard"), "ask", "floor", "id", "v")
+                      .repartition((last - first + 1) * blocks, "shard").sortWithinPartitions("shard", "ask").mapInArrow(_searched(k), RESULT))
+
+    start = search(held.filter("shard = 0"), asked.withColumn("floor", F.lit(LEAST)), 0, 0, QUERY_ROWS).checkpoint()
     floors = start.groupBy("query_id").agg(F.when(F.count(F.lit(1)) >= k, F.min("score")).alias("floor"))
     asked = asked.join(floors, F.col("id") == F.col("query_id"), "left").withColumn("floor", F.coalesce("floor", F.lit(LEAST)))
-    rest = search(held.filter("shard > 0"), asked, 1, shards - 1)
+    rest = search(held.filter("shard > 0"), asked, 1, shards - 1, SHARD_ROWS)
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (start.unionByName(rest).withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
                  .select("query_id", "rank", "vec_id", "score"))

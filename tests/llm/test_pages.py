@@ -1,10 +1,12 @@
 """Archives, page texts and vector search, over small made-up rows."""
 
 import base64
+import collections
 import hashlib
 import io
 import itertools
 import random
+import uuid
 
 import numpy as np
 import pytest
@@ -144,3 +146,23 @@ def test_top_k_matches_brute_force(spark, monkeypatch):
     assert {tuple(r) for r in topk.top_k(table, "vec_id", "v", "ask").collect()} == expected
     few = table.filter("vec_id in (0, 3, 4)")
     assert topk.top_k(few, "vec_id", "v", "ask").count() == 2 and topk.top_k(table.limit(0), "vec_id", "v", "ask").count() == 0
+
+
+def test_no_copy_of_a_shard_gets_all_queries(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(topk, "SHARD_ROWS", 20)
+    monkeypatch.setattr(topk, "QUERY_ROWS", 4)
+    searched = topk._searched
+
+    def counted(k):
+        def search(batches):
+            batches = list(batches)
+            put = collections.Counter(s for b in batches for s, ask in zip(b.column(0).to_pylist(), b.column(1).to_pylist(), strict=True) if ask)
+            (tmp_path / uuid.uuid4().hex).write_text(str(max(put.values(), default=0)))
+            return searched(k)(iter(batches))
+        return search
+
+    monkeypatch.setattr(topk, "_searched", counted)
+    table = spark.range(60).selectExpr("id", "array(double(id), 1D) v", "true ask")
+    found = {(r.query_id, r.vec_id) for r in topk.top_k(table, "id", "v", "ask", 1).collect()}
+    assert found == {(i, 59 if 0 < i < 59 else 58 if i else 1) for i in range(60)}
+    assert max(int(f.read_text()) for f in tmp_path.iterdir()) < 60
