@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import contamination, kdtree, langid, pagetext, pieces, quality, simhash, substrings, topk, warc
+from strata.llm import (contamination, divergence, infill, kdtree, langid, neighbours, pagetext, pieces, quality, simhash,
+                        substrings, topk, warc)
 from strata.llm.files import small_batches
 from strata.llm.vocabulary import load_vocabulary
 
@@ -111,3 +112,24 @@ def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     """The main text of every web page."""
     return pagetext.main_text(_table(spark, source_dir, "pages"), "page_id", "url", "html")
+
+
+def infilled_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How every document is rearranged to fill in its middle, with digests of the result
+    and of the text rebuilt from it."""
+    rows = infill.fill_in_middle(_table(spark, source_dir, "documents"), "doc_id", "text")
+    rows = infill.originals(rows.withColumn("output_sha256", F.sha2("output", 256)))
+    return rows.select("doc_id", "n", "form", "prefix_chars", "middle_chars", "output_sha256", F.sha2("output", 256).alias("restored_sha256"))
+
+
+def source_divergence(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the sources of each language differ in their words: from each other, and by
+    which terms from the whole language."""
+    return divergence.divergence(_table(spark, source_dir, "documents"))
+
+
+def similar_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """About the twenty vectors with the largest inner product for every twentieth vector,
+    over all others."""
+    vectors = _table(spark, source_dir, "embeddings").withColumn("asks", F.col("vec_id") % 20 == 0)
+    return neighbours.nearest(vectors, "vec_id", "embedding", "asks")
