@@ -176,6 +176,24 @@ def result_lap_consistency_of(results: DataFrame, laps: DataFrame) -> DataFrame:
         "resultId", "raceId", "driverId", "laps", "timed_laps", "result_ms", "timed_ms")
 
 
+def race_gap_by_lap_of(laps: DataFrame) -> DataFrame:
+    """Elapsed time of every driver after each lap, and the gaps to the leader and to
+    the next car ahead after the same number of laps.
+
+    A driver's laps count up to the first one missing.  Equal times share both gaps.
+    """
+    by_lap = Window.partitionBy("raceId", "driverId").orderBy("lap")
+    elapsed = F.sum(F.col("milliseconds").cast("bigint")).over(by_lap)
+    unbroken = (laps.filter(F.col("lap") >= 1)
+                    .select("raceId", "driverId", "lap", F.row_number().over(by_lap).alias("__n"), elapsed.alias("elapsed_ms"))
+                    .filter(F.col("__n") == F.col("lap")))
+    field = Window.partitionBy("raceId", "lap").orderBy("elapsed_ms")
+    ahead = F.max("elapsed_ms").over(field.rangeBetween(Window.unboundedPreceding, -1))
+    return unbroken.select("raceId", "driverId", "lap", "elapsed_ms",
+                           (F.col("elapsed_ms") - F.min("elapsed_ms").over(field)).alias("gap_ms"),
+                           (F.col("elapsed_ms") - ahead).alias("ahead_ms"))
+
+
 # jobs ------------------------------------------------------------------------
 
 def laps_led(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -259,3 +277,8 @@ def latest_batch(spark: SparkSession, source_dir: str) -> DataFrame:
 def latest_per_key(spark: SparkSession, source_dir: str) -> DataFrame:
     """Newest row of every lap key across all extracts."""
     return newest_per_key(landing(spark, source_dir)["lap_times"], LAP_KEY)
+
+
+def race_gap_by_lap(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The race trace: elapsed times and gaps after every lap."""
+    return race_gap_by_lap_of(current(spark, source_dir, "lap_times"))

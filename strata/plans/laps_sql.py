@@ -126,3 +126,15 @@ SELECT DISTINCT * FROM lap_times t
 WHERE extract_ts = (SELECT max(extract_ts) FROM lap_times u
                     WHERE u.raceId = t.raceId AND u.driverId = t.driverId AND u.lap = t.lap)
 """
+
+RACE_GAP_BY_LAP_SQL = f"""
+WITH l AS (SELECT * FROM {LAPS} WHERE lap >= 1),
+whole AS (
+  SELECT a.raceId, a.driverId, a.lap, sum(b.milliseconds)::BIGINT AS elapsed_ms
+  FROM l a JOIN l b ON b.raceId = a.raceId AND b.driverId = a.driverId AND b.lap <= a.lap
+  GROUP BY a.raceId, a.driverId, a.lap HAVING count(*) = a.lap)
+SELECT w.raceId, w.driverId, w.lap, w.elapsed_ms, w.elapsed_ms - min(o.elapsed_ms) AS gap_ms,
+       w.elapsed_ms - max(o.elapsed_ms) FILTER (o.elapsed_ms < w.elapsed_ms) AS ahead_ms
+FROM whole w JOIN whole o ON o.raceId = w.raceId AND o.lap = w.lap
+GROUP BY w.raceId, w.driverId, w.lap, w.elapsed_ms
+"""

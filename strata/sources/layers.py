@@ -445,18 +445,21 @@ class VersionedTable(_Table):
         return version
 
     def apply_changes(self, changes: DataFrame, gone: str,
-                      timestamp: dt.datetime | None = None) -> int:
+                      timestamp: dt.datetime | None = None,
+                      source_version: int | None = None) -> int:
         """Put each row in place of the one with its key, or take the key out where
         the column ``gone`` is true, as a new version that holds only the changes.
 
         Keys must be unique and not NULL.  Nothing is counted, so the version has no
-        row counts; ``overwrite(read())`` writes the next snapshot.
+        row counts; ``overwrite(read())`` writes the next snapshot.  ``source_version``
+        records the version of the table that the changes follow from.
         """
         version = self.head() + 1
         (conform(changes, self.schema, keep=[gone]).withColumnRenamed(gone, GONE)
             .write.mode("overwrite").parquet(f"{self.changes_path}/version={version}"))
         self._append_history([{"version": version, "timestamp": timestamp or _now(),
-                               "operation": "CHANGE", "snapshot": False, "changes": True}])
+                               "operation": "CHANGE", "source_version": source_version,
+                               "snapshot": False, "changes": True}])
         return version
 
     def restore(self, version: int, timestamp: dt.datetime | None = None) -> int:

@@ -15,7 +15,7 @@ from __future__ import annotations
 import sys
 
 import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 
 import pandas as pd
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from strata.sources.layers import LayerStore
+from strata.sources.layers import LayerStore, VersionedTable
 
 # The pandas functions below run in Python workers, which need not have this
 # package installed: pickle this module's functions by value so the code
@@ -95,7 +95,8 @@ def _newest_single(per_extract: DataFrame, keys: Sequence[str], stamp: str) -> D
 
 
 def upsert_stream(stream: DataFrame, store: LayerStore, table: str, keys: Sequence[str],
-                  out: str, stamp: str = "extract_ts") -> None:
+                  out: str, stamp: str = "extract_ts",
+                  before: Callable[[DataFrame, VersionedTable], None] | None = None) -> None:
     """Keep a silver table current: per key, its row from the newest extract that
     holds just one row for it.
 
@@ -105,6 +106,9 @@ def upsert_stream(stream: DataFrame, store: LayerStore, table: str, keys: Sequen
     keys are listed once per extract in the folder ``conflicts``.  Older extracts
     are read only for them.  Rows whose key has a NULL part match nothing and stay
     in bronze.  A micro-batch writes its changes only; the run ends with one snapshot.
+
+    ``before`` gets the changes, and silver before it takes them: a row for each key,
+    which goes where ``gone`` is true.  After a stop it may get the same changes again.
     """
     silver, bronze, keys = store.silver(table, keys), f"{out}/bronze", list(keys)
 
@@ -122,9 +126,14 @@ def upsert_stream(stream: DataFrame, store: LayerStore, table: str, keys: Sequen
                 unsettled = touched.join(found, keys, "left_anti")
                 older = held.filter(~since).drop(BATCH_ID).join(unsettled, keys, "left_semi")
                 found = found.unionByName(_newest_single(_per_extract(older, keys, stamp), keys, stamp))
-            silver.apply_changes(touched.join(found, keys, "left").select(
+            changes = touched.join(found, keys, "left").select(
                 *[F.col(k) if k in keys else F.col("row")[k].alias(k) for k in batch.columns],
-                F.col("row").isNull().alias("gone")), "gone")
+                F.col("row").isNull().alias("gone"))
+            if before is not None:
+                changes = changes.persist()
+                before(changes, silver)
+            silver.apply_changes(changes, "gone")
+            changes.unpersist()
         batch.unpersist()
 
     _run(stream.writeStream.foreachBatch(apply), f"{out}/checkpoint")

@@ -5,8 +5,9 @@ import datetime as dt
 import pytest
 
 from strata.session import new_work_dir
-from strata.sources.layers import LayerStore
+from strata.sources.layers import LayerStore, VersionedTable
 from strata.streaming import jobs
+from strata.streaming.championship import keep_championship
 
 SCHEMA = "id long, value string, extract_ts timestamp"
 MONDAY, TUESDAY = dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 2)
@@ -56,3 +57,45 @@ def test_a_later_part_takes_back_a_key_that_it_makes_ambiguous(spark, feed):
     assert held() == {1: "old", 2: "old", 4: "new", 5: "new"}
     conflicts = spark.read.parquet(f"{root}/out/conflicts").collect()
     assert sorted((r.id, r.extract_ts) for r in conflicts) == [(1, TUESDAY), (3, TUESDAY)]
+
+
+RESULT = "resultId long, raceId long, driverId long, position string, points double, extract_ts timestamp"
+# Made-up extracts: Tuesday corrects 1 and 2, moves 3 to another driver and race, and holds two rows for 4.
+EXTRACTS = [
+    (1, 10, 1, "1", 25.0, MONDAY), (2, 10, 2, "2", 18.0, MONDAY), (3, 10, 3, "3", 15.5, MONDAY), (4, 11, 2, "1", 25.0, MONDAY), (5, 12, 9, "1", 25.0, MONDAY),
+    (1, 10, 1, "D", 0.0, TUESDAY), (2, 10, 2, "1", 25.0, TUESDAY), (3, 11, 4, "2", 18.0, TUESDAY), (4, 11, 2, "3", 1.0, TUESDAY), (4, 11, 2, "4", 2.0, TUESDAY), (6, 20, 1, "1", 0.1, TUESDAY)]
+STANDING = {(2024, 1): (0.0, 0, 3), (2024, 2): (50.0, 2, 1), (2024, 4): (18.0, 0, 2), (2025, 1): (0.1, 1, 1)}
+
+
+@pytest.mark.parametrize("cuts", [[11], [4, 9, 11], [3, 5, 8, 11]], ids=["at once", "two rows of a key apart", "with a stop"])
+def test_championship_is_the_same_however_extracts_arrive(spark, cuts, monkeypatch):
+    root = new_work_dir(spark, "championship")
+    store = LayerStore(spark, f"{root}/layers", "titles_")
+    races = spark.createDataFrame([(10, 2024), (11, 2024), (20, 2025)], "raceId long, year long")
+
+    def add(rows):
+        spark.createDataFrame(rows, RESULT).coalesce(1).write.mode("append").parquet(f"{root}/feed")
+
+    def run():
+        stream = spark.readStream.schema(RESULT).option("maxFilesPerTrigger", 1).parquet(f"{root}/feed")
+        return {(r.year, r.driverId): (r.points, r.wins, r.place) for r in keep_championship(stream, races, store, f"{root}/out").collect()}
+
+    for a, z in zip([0, *cuts], cuts):
+        add(EXTRACTS[a:z])
+    if len(cuts) == 4:
+        # The job stops once after gold has taken a change and before silver has.
+        apply, stops = VersionedTable.apply_changes, []
+
+        def stop_once(table, *args, **given):
+            if table.layer == "silver" and table.head() == 1 and not stops:
+                stops.append(table.name)
+                raise RuntimeError("made-up stop")
+            return apply(table, *args, **given)
+
+        monkeypatch.setattr(VersionedTable, "apply_changes", stop_once)
+        with pytest.raises(Exception, match="made-up stop"):
+            run()
+        assert stops
+    assert run() == STANDING
+    add(EXTRACTS[5:8])
+    assert run() == STANDING
