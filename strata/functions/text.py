@@ -25,12 +25,13 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # The token the source system writes for a missing value.
 NULL_TOKEN = "\\N"
 
+# Patterns end with \z, as $ also matches before a final line break.
 # Optional minus sign and decimal digits: the text of a base-10 integer.
-INTEGER_PATTERN = r"^-?[0-9]+$"
+INTEGER_PATTERN = r"^-?[0-9]+\z"
 # Optional minus sign, digits, and optionally a dot and digits.
-DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
+DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
 # A timed lap or session: minutes, two-digit seconds, three-digit millis.
-LAP_TIME_PATTERN = r"^([0-9]+):([0-5][0-9])\.([0-9]{3})$"
+LAP_TIME_PATTERN = r"^([0-9]+):([0-5][0-9])\.([0-9]{3})\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.functions.text import NULL_TOKEN
+from strata.functions.text import NULL_TOKEN, integer_text, lap_time_ms
 from strata.operators.current import current_rows, keyed_state
 from strata.plans import pipeline
 from strata.plans.marts import QUALIFYING_KEY
@@ -24,6 +24,7 @@ from strata.sources.manifest import TableSpec, read_manifest
 
 RESULTS = TableSpec.of("results", "results.csv", ["resultId"])
 DRIVERS = TableSpec.of("drivers", "drivers.csv", ["driverId"])
+SPRINTS = TableSpec.of("sprint_results", "sprint_results.csv", ["resultId"])
 
 
 def _store(spark: SparkSession, name: str) -> LayerStore:
@@ -144,3 +145,17 @@ def layer_transform_hook(spark: SparkSession, source_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def sprint_columns(df: DataFrame) -> DataFrame:
+    """A table transform: adds the place and the fastest lap as numbers to sprint results."""
+    return df.withColumns({"place": integer_text("position"), "fastest_lap_ms": lap_time_ms("fastestLapTime")})
+
+
+def silver_added_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver sprint results with the columns that a transform adds, after every extract."""
+    store = _store(spark, "added_columns")
+    pipeline.load_bronze(store, landing(spark, source_dir), [SPRINTS])
+    pipeline.refresh_silver_table(store, SPRINTS, pipeline.utc_now(), transform=sprint_columns, catch_up=True)
+    return store.silver("sprint_results", SPRINTS.keys).read().select(
+        "resultId", "position", "place", "fastestLapTime", "fastest_lap_ms", "extract_ts", "processed_timestamp")

@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from strata.sources.csv import read_csv
+from strata.sources.csv import read_csv, read_plain_csv
 from strata.sources.manifest import TableSpec
 
 
@@ -55,8 +55,8 @@ class LandingZone:
 class CsvLanding(LandingZone):
     """Landing tables delivered as headed CSV, under the manifest's file names.
 
-    Column types are inferred unless ``schemas`` has the table; ``null_value`` and
-    ``multi_line`` are those of ``read_csv``.
+    Unless ``schemas`` has the table, its columns get the types that ``read_plain_csv``
+    finds; ``null_value`` and ``multi_line`` are those of ``read_csv``.
     """
 
     def __init__(self, spark: SparkSession, root: str, specs: Sequence[TableSpec],
@@ -71,7 +71,10 @@ class CsvLanding(LandingZone):
         return f"{self.root}/{self.files[table]}"
 
     def table(self, table: str) -> DataFrame:
-        return read_csv(self.spark, self.path(table), self.schemas.get(table), **self.options)
+        schema = self.schemas.get(table)
+        if schema is None:
+            return read_plain_csv(self.spark, self.path(table), **self.options)
+        return read_csv(self.spark, self.path(table), schema, **self.options)
 
 
 def landing(spark: SparkSession, source_dir: str) -> LandingZone:

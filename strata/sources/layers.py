@@ -63,10 +63,6 @@ class SchemaMismatchError(ValueError):
     """A batch whose columns or values do not fit the stored schema."""
 
 
-class StaleBatchError(ValueError):
-    """A new batch stamp older than the newest batch already loaded."""
-
-
 class ConflictingKeysError(ValueError):
     """A batch in which one non-null key holds two different rows."""
 
@@ -207,10 +203,11 @@ class _Table:
 
     @property
     def schema(self) -> T.StructType:
-        for r in self.versions():
-            if r.schema:
-                return T.StructType.fromJson(json.loads(r.schema))
-        raise UnknownVersionError(f"{self.layer}.{self.name} has not been created")
+        """The stored columns, those added last included."""
+        recorded = [r.schema for r in self._load_history() if r.schema]
+        if not recorded:
+            raise UnknownVersionError(f"{self.layer}.{self.name} has not been created")
+        return T.StructType.fromJson(json.loads(recorded[-1]))
 
     def history(self) -> DataFrame:
         """One row per version, newest first."""
@@ -261,22 +258,23 @@ class BronzeTable(_Table):
     def batches(self) -> list[T.Row]:
         return [r for r in self.versions() if r.operation == "APPEND"]
 
+    def rejected(self) -> list[dt.datetime]:
+        """Stamps of batches left out because a newer one had been loaded before."""
+        return [r.batch_stamp for r in self._load_history() if r.operation == "REJECT"]
+
     def read(self, after: dt.datetime | None = None) -> DataFrame:
         """Every committed batch (or those stamped after ``after``), table
-        columns only.  Both bounds are partition filters on literals, so
-        uncommitted and skipped batch folders are never scanned."""
+        columns only.  The committed batches are a partition filter on literals, so
+        half-written and skipped batch folders are never scanned."""
         schema = self.schema
-        batches = self.batches()
+        batches = [r for r in self.batches() if after is None or r.batch_stamp > after]
         if not batches:
             return self.spark.createDataFrame([], schema)
-        newest = max(r.batch_stamp for r in batches)
         with_batch = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
-        df = (self.spark.read.schema(with_batch).option("basePath", self.data_path)
-                  .parquet(self.data_path)
-                  .filter(F.col("batch_id") <= F.lit(_micros(newest))))
-        if after is not None:
-            df = df.filter(F.col("batch_id") > F.lit(_micros(after)))
-        return df.drop("batch_id")
+        return (self.spark.read.schema(with_batch).option("basePath", self.data_path)
+                    .parquet(self.data_path)
+                    .filter(F.col("batch_id").isin([_micros(r.batch_stamp) for r in batches]))
+                    .drop("batch_id"))
 
     def newest_batch(self) -> DataFrame:
         """The rows of the newest committed batch, read by partition filter."""
@@ -293,7 +291,7 @@ class BronzeTable(_Table):
         is not in the table yet: an insert-only merge on the batch stamp.
 
         Returns the (stamp, rows) of the batches added.  A stamp older than
-        the newest loaded one is rejected before anything is written.
+        the newest loaded one is left out and put on record once; see ``rejected``.
         """
         df = conform(df, self.schema)
         counts = [(r[0], r[1]) for r in df.groupBy(stamp).agg(F.count(F.lit(1))).collect()]
@@ -303,11 +301,15 @@ class BronzeTable(_Table):
         new = sorted((s, n) for s, n in counts if s not in loaded)
         if not new:
             return []
-        newest_loaded = max(loaded) if loaded else None
-        if newest_loaded is not None and new[0][0] < newest_loaded:
-            raise StaleBatchError(
-                f"{self.name}: batch {new[0][0]} is older than the newest loaded batch "
-                f"{newest_loaded}")
+        stale = [(s, n) for s, n in new if loaded and s < max(loaded)]
+        new = new[len(stale):]
+        on_record = self.rejected()
+        rows = [{"timestamp": _now(), "operation": "REJECT", "batch_stamp": s}
+                for s, _ in stale if s not in on_record]
+        if not new:
+            if rows:
+                self._append_history(rows)
+            return []
         new_stamps = [s for s, _ in new]
         fresh = (df.filter(F.col(stamp).isin(new_stamps))
                    .withColumn("batch_id", F.unix_micros(F.col(stamp))))
@@ -316,7 +318,6 @@ class BronzeTable(_Table):
             .partitionBy("batch_id").parquet(self.data_path))
         head = self.head() or 0
         total = sum(r.rows_inserted or 0 for r in self.batches())
-        rows = []
         for i, (s, n) in enumerate(new, start=1):
             total += n
             rows.append({"version": head + i, "timestamp": _now(), "operation": "APPEND",
@@ -336,9 +337,9 @@ class BronzeTable(_Table):
             self._register(f"SELECT {typed} WHERE false")
             return
         cols = ", ".join(f"`{f.name}`" for f in self.schema.fields)
-        limit = _micros(max(r.batch_stamp for r in batches))
+        committed = ", ".join(str(_micros(r.batch_stamp)) for r in batches)
         self._register(f"SELECT {cols} FROM {_quoted_path(self.data_path)} "
-                       f"WHERE batch_id <= {limit}")
+                       f"WHERE batch_id IN ({committed})")
 
 
 def _micros(ts: dt.datetime) -> int:
@@ -376,6 +377,12 @@ class VersionedTable(_Table):
         self.register_view()
         return True
 
+    def add_columns(self, fields: Sequence[T.StructField]) -> None:
+        """Widen the table.  Rows and versions written before hold NULL in these columns."""
+        if fields:
+            wider = T.StructType([*self.schema.fields, *[T.StructField(f.name, f.dataType) for f in fields]])
+            self._append_history([{"timestamp": _now(), "operation": "ADD COLUMNS", "schema": wider.json()}])
+
     def _version_row(self, version: int) -> T.Row:
         for r in self.versions():
             if r.version == version:

@@ -3,12 +3,12 @@ import os
 
 import pytest
 
-from strata.plans import layer_jobs, pipeline, pipeline_sql
+from strata.plans import layer_jobs, marts_sql, pipeline, pipeline_sql
 from strata.sources.landing import LandingZone
-from strata.sources.layers import LayerStore
+from strata.sources.layers import BronzeTable, LayerStore
 from strata.sources.manifest import TableSpec
 from tests.conftest import data_root
-from tests.oracle import assert_same_rows
+from tests.oracle import assert_same_rows, rows_of_sql
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
@@ -40,20 +40,101 @@ def test_catchup_resumes_after_stop(spark, tmp_path, sf0001):
     assert pipeline.refresh_silver_table(store, spec, clock, catch_up=True) == []
 
 
-def test_load_goes_on_after_a_stale_batch(spark, tmp_path):
-    specs = [TableSpec.of(name, None, ["id"]) for name in ("late", "absent", "fresh")]
+def _land(spark, folder, **days) -> LandingZone:
+    """A landing zone with one row for each of a table's days."""
+    for name, stamps in days.items():
+        (spark.createDataFrame([(day, dt.datetime(2026, 1, day)) for day in stamps], "id int, extract_ts timestamp")
+              .write.parquet(str(folder / f"{name}.parquet")))
+    return LandingZone(spark, str(folder))
 
-    def land(folder: str, **days: int) -> LandingZone:
-        for name, day in days.items():
-            (spark.createDataFrame([(1, dt.datetime(2026, 1, day))], "id int, extract_ts timestamp")
-                  .write.parquet(str(tmp_path / folder / f"{name}.parquet")))
-        return LandingZone(spark, str(tmp_path / folder))
 
+def test_newer_batches_load_after_a_stale_one(spark, tmp_path):
+    specs = [TableSpec.of(name, None, ["id"]) for name in ("late", "absent", "fresh")]
     store = LayerStore(spark, str(tmp_path / "store"), database_prefix="stale_")
-    pipeline.load_bronze(store, land("first", late=9, fresh=9), specs)
-    loads = pipeline.load_bronze(store, land("second", late=2, fresh=16), specs)
-    assert [(x.table_name, x.status, x.batches_added, x.rows_added, x.bronze_rows) for x in loads] == [
-        ("late", "rejected", 0, 0, 1), ("absent", "missing", 0, 0, 0), ("fresh", "loaded", 1, 1, 2)]
+    report = lambda loads: [(x.table_name, x.status, x.batches_added, x.rows_added, x.bronze_rows) for x in loads]
+    pipeline.load_bronze(store, _land(spark, tmp_path / "1", late=[5, 9], fresh=[9]), specs)
+    loads = pipeline.load_bronze(store, _land(spark, tmp_path / "2", late=[5, 7, 9, 12], fresh=[9, 16]), specs)
+    assert report(loads) == [("late", "loaded", 1, 1, 3), ("absent", "missing", 0, 0, 0), ("fresh", "loaded", 1, 1, 2)]
+    for folder, days in (("3", [5, 7, 9, 12, 19]), ("4", [5, 7, 9, 12, 19])):
+        pipeline.load_bronze(store, _land(spark, tmp_path / folder, late=days), specs)
+    late = store.bronze("late")
+    assert sorted(r.id for r in late.read().collect()) == [5, 9, 12, 19]
+    assert late.rejected() == [dt.datetime(2026, 1, 7)]
+    assert [r.id for r in late.read(after=dt.datetime(2026, 1, 9)).orderBy("id").collect()] == [12, 19]
+
+
+def test_a_half_written_batch_stays_hidden(spark, tmp_path, monkeypatch):
+    store = LayerStore(spark, str(tmp_path / "store"), database_prefix="half_")
+    spec = TableSpec.of("t", None, ["id"])
+    pipeline.load_bronze(store, _land(spark, tmp_path / "1", t=[1]), [spec])
+    append = BronzeTable._append_history
+
+    def stop(table, rows):
+        raise RuntimeError("made-up stop")
+
+    monkeypatch.setattr(BronzeTable, "_append_history", stop)
+    with pytest.raises(RuntimeError, match="made-up stop"):
+        pipeline.load_bronze(store, _land(spark, tmp_path / "2", t=[1, 2]), [spec])
+    monkeypatch.setattr(BronzeTable, "_append_history", append)
+    # The next delivery lacks the batch that was written by half.
+    pipeline.load_bronze(store, _land(spark, tmp_path / "3", t=[1, 3]), [spec])
+    assert [r.id for r in store.bronze("t").read().orderBy("id").collect()] == [1, 3]
+    assert [r.id for r in spark.sql("SELECT id FROM half_bronze.t ORDER BY id").collect()] == [1, 3]
+
+
+def test_a_run_without_gold_inputs_reports_them(spark, tmp_path):
+    specs = [TableSpec.of(name, None, ["id"]) for name in ("circuits", "drivers", "results")]
+    store = LayerStore(spark, str(tmp_path / "store"), database_prefix="partial_")
+    outcome = pipeline.run(store, _land(spark, tmp_path / "1", circuits=[1, 2], drivers=[3]), specs)
+    rows = {(r.layer, r.table_name): (r.status, r.rows, r.missing_inputs) for r in pipeline.layer_report(store, outcome).collect()}
+    assert rows == {
+        ("bronze", "circuits"): ("loaded", 2, []), ("bronze", "drivers"): ("loaded", 1, []), ("bronze", "results"): ("missing", 0, []),
+        ("silver", "circuits"): ("loaded", 2, []), ("silver", "drivers"): ("loaded", 1, []), ("silver", "results"): ("missing", 0, []),
+        ("gold", "most_awarded_drivers"): ("skipped", 0, ["results"]), ("gold", "most_pole_position_drivers"): ("skipped", 0, ["qualifying"])}
+
+
+def test_columns_added_later_are_null_in_older_versions(spark, tmp_path):
+    store, spec, clock = LayerStore(spark, str(tmp_path / "store"), database_prefix="wider_"), TableSpec.of("t", None, ["id"]), dt.datetime(2026, 2, 1)
+    pipeline.load_bronze(store, _land(spark, tmp_path / "1", t=[1, 2]), [spec])
+    pipeline.refresh_silver_table(store, spec, clock, catch_up=True)
+    before = store.silver("t", ["id"]).head()
+    pipeline.load_bronze(store, _land(spark, tmp_path / "2", t=[1, 2, 3]), [spec])
+    twice, half = lambda df: df.withColumn("twice", df["id"] * 2), lambda df: df.withColumn("half", df["id"] / 2)
+    pipeline.refresh_silver_table(store, spec, clock, twice)
+    pipeline.load_bronze(store, _land(spark, tmp_path / "3", t=[1, 2, 3, 4]), [spec])
+    # The columns come in another order than they were added in.
+    pipeline.refresh_silver_table(store, spec, clock, lambda df: twice(half(df)))
+    silver = store.silver("t", ["id"])
+    values = lambda df: [(r.id, r.twice, r.half) for r in df.orderBy("id").collect()]
+    assert values(silver.read()) == [(1, None, None), (2, None, None), (3, 6, None), (4, 8, 2.0)]
+    assert values(silver.read(before)) == [(1, None, None), (2, None, None)]
+    assert values(spark.table("wider_silver.t")) == values(silver.read())
+
+
+def test_reconciliation_counts_missing_and_stale_keys(spark):
+    rows = lambda *pairs: spark.createDataFrame([(k, dt.datetime(2026, 1, day)) for k, day in pairs], "id int, ingestion_timestamp timestamp")
+    found = pipeline.reconcile(rows((1, 1), (1, 2), (1, 2), (2, 1), (2, 3), (3, 2), (None, 3)), rows((1, 2), (2, 1), (None, 1)), ["id"]).first()
+    assert tuple(found) == (3, 2, 1, 1)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_added_columns_match_sql(spark, scale):
+    source = os.path.join(data_root(), scale)
+    silver = layer_jobs.silver_added_columns(spark, source)
+    assert silver.filter("processed_timestamp IS NULL").isEmpty()
+    assert_same_rows(silver.drop("processed_timestamp"), source, pipeline_sql.SILVER_ADDED_COLUMNS_SQL)
+
+
+def test_published_marts_match_sql(spark, sf0001):
+    rows = {r.mart: (r.rows, r.total, r.version) for r in layer_jobs.gold_refresh(spark, sf0001).collect()}
+    assert rows.keys() == {"most_awarded_drivers", "most_pole_position_drivers"}
+    for mart, sql, total in (("most_awarded_drivers", marts_sql.WINS_MART_SQL, "total_wins"), ("most_pole_position_drivers", marts_sql.POLES_MART_SQL, "total_pole_positions")):
+        assert rows[mart] == (*rows_of_sql(sf0001, f"SELECT count(*), sum({total})::BIGINT FROM ({sql})")[0], 0)
+
+
+def test_current_view_holds_the_newest_drivers(spark, sf0001):
+    newest = "SELECT driverId, arg_max(forename, extract_ts) AS forename, arg_max(coalesce(surname, '-'), extract_ts) AS surname FROM drivers GROUP BY driverId"
+    assert_same_rows(layer_jobs.current_view(spark, sf0001).fillna("-"), sf0001, newest)
 
 
 def test_one_refresh_stamps_all_tables_alike(spark, tmp_path):

@@ -1,9 +1,12 @@
+import datetime as dt
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from strata.functions.text import integer_text
 from strata.plans import sources_jobs
-from strata.sources.csv import inferred_columns, read_csv, write_csv
+from strata.sources.csv import inferred_columns, read_csv, read_plain_csv, write_csv
 from strata.sources.typed import read_typed, split_bad_rows
 
 
@@ -64,3 +67,21 @@ def test_csv_rejects_reordered_header(spark, tmp_path):
     write_csv(df.select("name", "id"), str(tmp_path / "r"))
     with pytest.raises(Exception):
         read_csv(spark, str(tmp_path / "r"), schema=df.schema, multi_line=True).collect()
+
+
+def test_plain_types_leave_times_of_day_as_text(spark, tmp_path):
+    lines = ["n,big,real,day,stamp,clock,empty,broken,mixed",
+             '1,3000000000,1.5,2024-02-29,2024-02-29T10:00:00.000000Z,14:03:22,,2024-02-30,1',
+             ',2,-2e3,2023-01-01,2024-03-01,15:00:00,,2024-01-01,x', '"7",,3,,,,,,']
+    (tmp_path / "t.csv").write_text("\n".join(lines) + "\n")
+    table = read_plain_csv(spark, str(tmp_path / "t.csv"))
+    assert dict(table.dtypes) == {"n": "int", "big": "bigint", "real": "double", "day": "date", "stamp": "timestamp",
+                                  "clock": "string", "empty": "string", "broken": "string", "mixed": "string"}
+    first = table.first()
+    assert (first.n, first.real, first.stamp, first.clock) == (1, 1.5, dt.datetime(2024, 2, 29, 10), "14:03:22")
+    assert table.count() == 3
+
+
+def test_a_line_break_is_no_part_of_a_number(spark):
+    rows = spark.createDataFrame([("1",), ("1\n",), ("-2",), ("1.0",), ("\\N",), (None,)], "position string")
+    assert [r[0] for r in rows.select(integer_text("position")).collect()] == [1, None, -2, None, None, None]
