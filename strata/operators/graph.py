@@ -60,33 +60,38 @@ def beat_rank(entries: DataFrame, damping: float = 0.85, tolerance: float = 1e-1
     raise RuntimeError(f"scores still change after {max_rounds} rounds")
 
 
+def _is_settled(links: DataFrame) -> bool:
+    """Whether each member has one link, to a member that has none."""
+    ends = links.select(F.col("member").alias("end"), F.lit(1).alias("up")).unionByName(
+        links.select(F.col("smaller").alias("end"), F.lit(0).alias("up")))
+    return ends.groupBy("end").agg(F.sum("up").alias("up"), F.min("up").alias("least")).filter(
+        "up > 1 OR up = 1 AND least = 0").isEmpty()
+
+
 def connected_components(memberships: DataFrame, member: str, group: str,
                          max_rounds: int = 100) -> DataFrame:
     """Component of every member, named by its smallest member id, where two
     members are linked when they share a group.
 
-    Min-label propagation over the member-group bipartite graph with pointer
-    jumping: each round every group takes its members' smallest label and
-    every member the smallest label of its groups, then each label is
-    replaced by the label of that label.  Stops when no label changes, and
-    raises ``RuntimeError`` if that takes more than ``max_rounds`` rounds.
+    Each member of a group starts with a link to the group's smallest one.  A round has
+    two steps that keep components together: all larger neighbours of a member are
+    linked to its smallest neighbour, then all smaller ones.  Links soon point at the
+    smallest member itself, whatever the shape: a chain shrinks to a part of its length
+    in each round.  Raises ``RuntimeError`` after ``max_rounds`` rounds.
     """
     checkpoint_root(memberships.sparkSession)
-    edges = memberships.select(member, group).distinct().checkpoint()
-    labels = edges.select(member).distinct().withColumn("component", F.col(member))
+    edges = memberships.select(F.col(member).alias("member"), F.col(group).alias("group")).distinct().checkpoint()
+    first = edges.groupBy("group").agg(F.min("member").alias("smaller"))
+    links = edges.join(first, "group").filter("member > smaller").select("member", "smaller").distinct().checkpoint()
     for _ in range(max_rounds):
-        group_min = (edges.join(labels, member)
-                          .groupBy(group).agg(F.min("component").alias("__g")))
-        spread = (edges.join(group_min, group)
-                       .groupBy(member).agg(F.min("__g").alias("__m")))
-        stepped = (labels.join(spread, member)
-                         .select(member, F.col("component").alias("__old"),
-                                 F.least("component", "__m").alias("component")).checkpoint())
-        ahead = stepped.select(F.col(member).alias("__id"), F.col("component").alias("__c"))
-        jumped = (stepped.join(ahead, F.col("component") == F.col("__id"))
-                         .select(member, "__old", F.least("component", "__c").alias("component"))
-                         .checkpoint())
-        labels = jumped.drop("__old")
-        if jumped.filter(F.col("component") != F.col("__old")).isEmpty():
-            return labels
+        if _is_settled(links):
+            found = edges.select("member").distinct().join(links, "member", "left")
+            return found.select(F.col("member").alias(member), F.coalesce("smaller", "member").alias("component"))
+        both = links.unionByName(links.select(F.col("smaller").alias("member"), F.col("member").alias("smaller")))
+        least = both.groupBy("member").agg(F.min("smaller").alias("least"))
+        links = (both.filter("smaller > member").join(least, "member")
+                     .select(F.col("smaller").alias("member"), F.least("member", "least").alias("smaller")).distinct())
+        least = links.groupBy("member").agg(F.min("smaller").alias("least"))
+        links = (links.join(least, "member").filter("smaller > least").select(F.col("smaller").alias("member"), F.col("least").alias("smaller"))
+                      .unionByName(least.select("member", F.col("least").alias("smaller"))).distinct().checkpoint())
     raise RuntimeError(f"components still grow after {max_rounds} rounds")

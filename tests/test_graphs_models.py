@@ -1,4 +1,5 @@
 import os
+import random
 
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -85,6 +86,17 @@ def test_small_components(spark):
     assert got == {3: 3, 4: 3, 5: 3, 9: 9}
 
 
+@pytest.mark.parametrize("shape", ["chain", "star of chains", "ring"])
+def test_components_of_any_shape_take_few_rounds(spark, shape):
+    ids = random.Random(3).sample(range(10**6), 10_000)
+    pairs = list(zip(ids, ids[1:])) if shape != "star of chains" else [(ids[i - i % 100 and i - 1], ids[i]) for i in range(1, len(ids))]
+    pairs += [(ids[-1], ids[0])] if shape == "ring" else []
+    pairs += [(-1, -2), (-5, -5)]
+    rows = [(m, i) for i, pair in enumerate(pairs) for m in pair]
+    found = connected_components(spark.createDataFrame(rows, "m long, g long"), "m", "g", max_rounds=12)
+    assert {r.m: r.component for r in found.collect()} == {-1: -2, -2: -2, -5: -5} | dict.fromkeys(ids, min(ids))
+
+
 @pytest.mark.parametrize("job,label,min_auc", [(models.podium_model, "podium", 0.6),
                                                (models.retirement_risk_model, "retired", 0.5)])
 def test_models_on_held_out_seasons(spark, job, label, min_auc):
