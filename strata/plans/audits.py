@@ -8,13 +8,14 @@ each table is scanned once, with only the columns the audit needs.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.functions.text import integer_text, name_key
+from strata.functions.text import NULL_TOKEN, integer_text, name_key
 from strata.operators.current import STAMP, conflicting_keys, current_rows, key_has_null
 from strata.plans.racing import current
 from strata.sources.landing import LandingZone, landing
@@ -56,6 +57,32 @@ def position_text_profile(results: DataFrame) -> DataFrame:
                    .select("position", integer_text("position").alias("place"), "rows"))
 
 
+PROFILE_KEY = "table_name string, column_name string, value string, n bigint"
+
+
+def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """For every column of every table: its rows, those that are NULL or hold the source's
+    text for a missing value, its distinct values, and the rows of the most frequent one.
+
+    One scan of each table counts the rows of each value, so a value that fills a column
+    is one row after the first step.  Tables without rows are listed too.
+    """
+    parts = []
+    for name, df in tables.items():
+        # Adding zero makes one value of 0.0 and -0.0.
+        plain = [F.col(f.name) + 0.0 if isinstance(f.dataType, (T.FloatType, T.DoubleType)) else F.col(f.name) for f in df.schema]
+        values = df.select([c.cast("string").alias(f.name) for c, f in zip(plain, df.schema)])
+        parts.append(values.unpivot([], values.columns, "column_name", "value")
+                           .groupBy(F.lit(name).alias("table_name"), "column_name", "value").agg(F.count(F.lit(1)).alias("n")))
+    spark = next(iter(tables.values())).sparkSession
+    listed = spark.createDataFrame([(name, c, None, 0) for name, df in tables.items() for c in df.columns], PROFILE_KEY)
+    value, n = F.col("value"), F.col("n")
+    total = lambda kept: F.coalesce(F.sum(F.when(kept, n)), F.lit(0))
+    return _union([listed, *parts]).groupBy("table_name", "column_name").agg(
+        F.sum(n).alias("rows"), total(value.isNull()).alias("nulls"), total(value == NULL_TOKEN).alias("missing"),
+        F.count(value).alias("distinct_values"), F.coalesce(F.max(F.when(value.isNotNull(), n)), F.lit(0)).alias("top_rows"))
+
+
 def load_audit_of(table_name: str, df: DataFrame, stamp: str = STAMP) -> DataFrame:
     """Newest batch, its text, total rows, newest-batch rows and batches.
 
@@ -287,3 +314,9 @@ def race_date_changes(spark: SparkSession, source_dir: str) -> DataFrame:
 def driver_change_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Type-2 history of every driver."""
     return change_history_of(landing(spark, source_dir)["drivers"], "driverId")
+
+
+def landing_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What every column of every landing table holds, before any cleaning."""
+    zone = landing(spark, source_dir)
+    return column_profile({name: zone[name] for name in LANDING_TABLES})

@@ -100,3 +100,12 @@ SELECT driverId, driverRef, number, code, forename, surname, dob, nationality, u
        valid_to IS NULL AS is_current
 FROM s
 """
+
+LANDING_PROFILE_SQL = " UNION ALL ".join(f"""
+SELECT '{table}' AS table_name, name AS column_name, sum(n)::BIGINT AS rows, coalesce(sum(n) FILTER (value IS NULL), 0)::BIGINT AS nulls,
+  coalesce(sum(n) FILTER (value = '\\N'), 0)::BIGINT AS missing, count(value) AS distinct_values,
+  coalesce(max(n) FILTER (value IS NOT NULL), 0) AS top_rows
+FROM (SELECT name, value, count(*) AS n
+      FROM (SELECT COLUMNS(*)::VARCHAR FROM {table}) UNPIVOT INCLUDE NULLS (value FOR name IN (*)) GROUP BY ALL)
+GROUP BY name
+""" for table in TABLES)

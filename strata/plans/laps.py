@@ -196,6 +196,27 @@ def race_gap_by_lap_of(laps: DataFrame) -> DataFrame:
 
 # jobs ------------------------------------------------------------------------
 
+def overtakes_of(laps: DataFrame, stops: DataFrame) -> DataFrame:
+    """How often each driver passed each other one on track, and in how many races.
+
+    A pass is a place behind on one lap and ahead on the next, with neither driver in the
+    pits on those laps.  Races without a recorded stop are left out.  Cars are compared
+    within one lap of one race, which holds no more than a starting grid.
+    """
+    by_lap = Window.partitionBy("raceId", "driverId").orderBy("lap")
+    in_pits = stops.select("raceId", "driverId", F.explode(F.array("lap", F.col("lap") + 1)).alias("lap"))
+    moves = (laps.join(stops.select("raceId").distinct(), "raceId", "left_semi")
+                 .select("raceId", "driverId", "lap", F.lag("lap").over(by_lap).alias("last_lap"),
+                         F.lag("position").over(by_lap).alias("before"), F.col("position").alias("after"))
+                 .filter("last_lap = lap - 1").drop("last_lap")
+                 .join(in_pits, ["raceId", "driverId", "lap"], "left_anti"))
+    rivals = moves.select("raceId", "lap", F.col("driverId").alias("overtaken"),
+                          F.col("before").alias("rival_before"), F.col("after").alias("rival_after"))
+    return (moves.join(rivals, ["raceId", "lap"]).filter("before > rival_before AND after < rival_after")
+                 .groupBy("driverId", "overtaken", "raceId").agg(F.count(F.lit(1)).alias("passes"))
+                 .groupBy("driverId", "overtaken").agg(F.sum("passes").alias("overtakes"), F.count(F.lit(1)).alias("races")))
+
+
 def laps_led(spark: SparkSession, source_dir: str) -> DataFrame:
     """Laps led per driver and race."""
     return laps_led_of(current(spark, source_dir, "lap_times"))
@@ -282,3 +303,8 @@ def latest_per_key(spark: SparkSession, source_dir: str) -> DataFrame:
 def race_gap_by_lap(spark: SparkSession, source_dir: str) -> DataFrame:
     """The race trace: elapsed times and gaps after every lap."""
     return race_gap_by_lap_of(current(spark, source_dir, "lap_times"))
+
+
+def on_track_overtakes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Who overtook whom on track, and how often, over all current laps."""
+    return overtakes_of(current(spark, source_dir, "lap_times"), current(spark, source_dir, "pit_stops"))

@@ -138,3 +138,15 @@ SELECT w.raceId, w.driverId, w.lap, w.elapsed_ms, w.elapsed_ms - min(o.elapsed_m
 FROM whole w JOIN whole o ON o.raceId = w.raceId AND o.lap = w.lap
 GROUP BY w.raceId, w.driverId, w.lap, w.elapsed_ms
 """
+
+ON_TRACK_OVERTAKES_SQL = f"""
+WITH l AS (SELECT * FROM {LAPS}), p AS (SELECT * FROM {STOPS}),
+m AS (
+  SELECT b.raceId, b.driverId, b.lap, a.position AS before, b.position AS after
+  FROM l a JOIN l b ON b.raceId = a.raceId AND b.driverId = a.driverId AND b.lap = a.lap + 1
+  WHERE b.raceId IN (SELECT raceId FROM p)
+    AND NOT EXISTS (SELECT 1 FROM p WHERE p.raceId = b.raceId AND p.driverId = b.driverId AND p.lap IN (b.lap - 1, b.lap)))
+SELECT a.driverId, b.driverId AS overtaken, count(*) AS overtakes, count(DISTINCT a.raceId) AS races
+FROM m a JOIN m b ON b.raceId = a.raceId AND b.lap = a.lap AND a.before > b.before AND a.after < b.after
+GROUP BY ALL
+"""

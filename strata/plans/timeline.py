@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.text import is_place
 from strata.plans.racing import current
+from strata.sources.landing import landing
 
 #: Points are summed exactly, so that equal totals tie whatever the order of the races.
 EXACT_POINTS = "decimal(28,6)"
@@ -105,6 +106,36 @@ def driver_standings_of(results: DataFrame, races: DataFrame) -> DataFrame:
                           (1 + F.col("ahead") + F.when(F.col("after") < 0, F.col("drivers")).otherwise(0)).alias("place")))
 
 
+def championship_changes_of(results: DataFrame, races: DataFrame) -> DataFrame:
+    """What each extract did to the season totals it touched: points of results that were
+    new in it, points that corrections of earlier results added or took away, and the total
+    after it.
+
+    ``results`` holds every delivered row.  An extract with two different rows for one
+    result says nothing about that result; one for an unknown race counts nowhere.
+    """
+    by_result = Window.partitionBy("resultId").orderBy("extract_ts")
+    versions = (results.repartition("resultId").dropDuplicates()
+                       .withColumn("rows", F.count(F.lit(1)).over(Window.partitionBy("resultId", "extract_ts"))).filter("rows = 1")
+                       .select("raceId", "driverId", "extract_ts", F.lead("extract_ts").over(by_result).alias("replaced"),
+                               F.lag("extract_ts").over(by_result).isNull().alias("is_new"),
+                               F.coalesce(F.col("points").cast(EXACT_POINTS), F.lit(0).cast(EXACT_POINTS)).alias("points"))
+                       .join(races.select("raceId", "year"), "raceId"))
+    none = F.lit(0).cast(EXACT_POINTS)
+    points, is_new = F.col("points"), F.col("is_new")
+    began = versions.select("extract_ts", "year", "driverId", F.when(is_new, points).otherwise(none).alias("new"),
+                            F.when(is_new, none).otherwise(points).alias("corrected"))
+    ended = versions.filter("replaced IS NOT NULL").select(
+        F.col("replaced").alias("extract_ts"), "year", "driverId", none.alias("new"), (-points).alias("corrected"))
+    changes = began.unionByName(ended).groupBy("extract_ts", "year", "driverId").agg(
+        F.sum("new").alias("new"), F.sum("corrected").alias("corrected"))
+    # One row for each extract at most.
+    so_far = Window.partitionBy("year", "driverId").orderBy("extract_ts").rowsBetween(Window.unboundedPreceding, 0)
+    return changes.select("extract_ts", "year", "driverId", F.col("new").cast("double").alias("new_points"),
+                          F.col("corrected").cast("double").alias("corrected_points"),
+                          F.sum(F.col("new") + F.col("corrected")).over(so_far).cast("double").alias("points"))
+
+
 def race_entry_features(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every current result with what was known before its race: a training table."""
     return race_entry_features_of(current(spark, source_dir, "results"), current(spark, source_dir, "races"))
@@ -113,3 +144,8 @@ def race_entry_features(spark: SparkSession, source_dir: str) -> DataFrame:
 def driver_standings_by_round(spark: SparkSession, source_dir: str) -> DataFrame:
     """The championship after every race, for the drivers who took part."""
     return driver_standings_of(current(spark, source_dir, "results"), current(spark, source_dir, "races"))
+
+
+def championship_publication_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How each extract changed every driver's published season total."""
+    return championship_changes_of(landing(spark, source_dir)["results"], current(spark, source_dir, "races"))

@@ -34,3 +34,22 @@ grid AS (
 ranked AS (SELECT *, rank() OVER (PARTITION BY raceId ORDER BY points DESC) AS place FROM grid)
 SELECT raceId, driverId, year, points AS cum_points, wins::BIGINT AS cum_wins, place FROM ranked WHERE raced
 """
+
+CHAMPIONSHIP_PUBLICATION_LOG_SQL = f"""
+WITH v AS (
+  SELECT resultId, extract_ts, any_value(raceId) AS raceId, any_value(driverId) AS driverId, any_value(points) AS points
+  FROM (SELECT DISTINCT * FROM results) GROUP BY resultId, extract_ts HAVING count(*) = 1),
+spans AS (
+  SELECT v.*, ra.year, (SELECT min(extract_ts) FROM v o WHERE o.resultId = v.resultId) AS first,
+    (SELECT min(extract_ts) FROM v o WHERE o.resultId = v.resultId AND o.extract_ts > v.extract_ts) AS until
+  FROM v JOIN {RACES} ra ON ra.raceId = v.raceId),
+touched AS (
+  SELECT extract_ts, year, driverId FROM spans UNION SELECT until, year, driverId FROM spans WHERE until IS NOT NULL)
+SELECT t.extract_ts, t.year, t.driverId,
+  coalesce(sum(s.points) FILTER (s.extract_ts = t.extract_ts AND s.extract_ts = s.first), 0) AS new_points,
+  coalesce(sum(s.points) FILTER (s.extract_ts = t.extract_ts AND s.extract_ts > s.first), 0)
+    - coalesce(sum(s.points) FILTER (s.until = t.extract_ts), 0) AS corrected_points,
+  coalesce(sum(s.points) FILTER (s.extract_ts <= t.extract_ts AND (s.until IS NULL OR s.until > t.extract_ts)), 0) AS points
+FROM touched t JOIN spans s ON s.year = t.year AND s.driverId = t.driverId
+GROUP BY t.extract_ts, t.year, t.driverId
+"""

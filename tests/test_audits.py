@@ -7,6 +7,7 @@ from tests.conftest import data_root
 from tests.oracle import assert_same_rows, rows_of_spark
 
 CASES = [
+    (audits.landing_profile, audits_sql.LANDING_PROFILE_SQL),
     (audits.position_text_parse, audits_sql.POSITION_TEXT_PARSE_SQL),
     (audits.load_audit, audits_sql.LOAD_AUDIT_SQL),
     (audits.exact_duplicate_rows, audits_sql.EXACT_DUPLICATE_ROWS_SQL),
@@ -54,3 +55,12 @@ def test_name_collisions_ignore_case_blanks_and_accent_form(spark):
     rows = audits.name_collisions_of(drivers).collect()
     assert len(rows) == 1
     assert rows[0].name_key == "josé sol" and rows[0].ids == [1, 2, 3]
+
+
+def test_profile_of_odd_values(spark):
+    # Made up for the test: both zeros are one value, and a combined accent is not a single one.
+    rows = spark.createDataFrame([(0.0, "\\N", None), (-0.0, "\u00e9", None), (1.5, "e\u0301", None), (None, "\\N", None)],
+                                 "x double, t string, e int")
+    empty = spark.createDataFrame([], "k long")
+    found = {(r.table_name, r.column_name): tuple(r)[2:] for r in audits.column_profile({"a": rows, "b": empty}).collect()}
+    assert found == {("a", "x"): (4, 1, 0, 2, 2), ("a", "t"): (4, 0, 2, 3, 2), ("a", "e"): (4, 4, 0, 0, 0), ("b", "k"): (0, 0, 0, 0, 0)}

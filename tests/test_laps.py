@@ -8,6 +8,7 @@ from tests.conftest import data_root
 from tests.oracle import assert_same_rows, rows_of_spark, rows_of_sql
 
 CASES = [
+    (laps.on_track_overtakes, laps_sql.ON_TRACK_OVERTAKES_SQL),
     (laps.laps_led, laps_sql.LAPS_LED_SQL),
     (laps.position_changes, laps_sql.POSITION_CHANGES_SQL),
     (laps.fastest_lap_per_race, laps_sql.FASTEST_LAP_SQL),
@@ -44,3 +45,16 @@ def test_lap_time_quantiles_rank_bound(spark, sf001):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, x in enumerate(values) if x == v]
             assert ranks and min(abs(r - target) for r in ranks) <= max(1, 0.01 * n)
+
+
+def test_overtakes_leave_out_pit_stops_and_gaps(spark):
+    # Made up for the test: in race 1, driver 3 passes 1 and 2 on lap 2; 2 passes 1 on lap 4,
+    # while 1 is in the pits; race 2 has the same laps but no stops.
+    order = {1: [1, 2, 3], 2: [3, 1, 2], 3: [3, 1, 2], 4: [3, 2, 1], 5: [3, 2, 1]}
+    rows = [(race, driver, lap, place) for race in (1, 2) for lap, field in order.items() for place, driver in enumerate(field, 1)]
+    timed = spark.createDataFrame(rows, "raceId long, driverId long, lap int, position int")
+    stops = lambda *at: spark.createDataFrame([(1, d, lap) for d, lap in at], "raceId long, driverId long, lap int")
+    found = lambda s: {tuple(r) for r in laps.overtakes_of(timed, s).collect()}
+    assert found(stops((1, 4))) == {(3, 1, 1, 1), (3, 2, 1, 1)}
+    assert found(stops((1, 3))) == {(3, 1, 1, 1), (3, 2, 1, 1)}
+    assert found(stops((1, 5))) == {(3, 1, 1, 1), (3, 2, 1, 1), (2, 1, 1, 1)}

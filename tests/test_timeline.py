@@ -14,6 +14,7 @@ from tests.oracle import assert_same_rows
 CASES = [
     (timeline.race_entry_features, timeline_sql.RACE_ENTRY_FEATURES_SQL),
     (timeline.driver_standings_by_round, timeline_sql.DRIVER_STANDINGS_SQL),
+    (timeline.championship_publication_log, timeline_sql.CHAMPIONSHIP_PUBLICATION_LOG_SQL),
     (laps.race_gap_by_lap, laps_sql.RACE_GAP_BY_LAP_SQL),
 ]
 
@@ -86,3 +87,15 @@ def test_no_races_and_no_results(spark):
     races, results = spark.createDataFrame([], RACES), spark.createDataFrame([], RESULTS)
     assert timeline.driver_standings_of(results, races).count() == 0
     assert timeline.race_entry_features_of(results, races).count() == 0
+
+
+def test_publication_log_tells_corrections_from_new_results(spark):
+    # Made up for the test: result 1 loses points, then moves to another driver; result 2 comes
+    # twice with different points on day 2, which says nothing; race 9 is unknown.
+    day = lambda n: dt.datetime(2025, 1, n)
+    rows = [(1, 1, 7, 10.0, day(1)), (1, 1, 7, 10.0, day(1)), (1, 1, 7, 6.0, day(2)), (1, 1, 8, 6.0, day(3)),
+            (2, 1, 7, 1.0, day(2)), (2, 1, 7, 2.0, day(2)), (2, 1, 7, 3.0, day(3)), (3, 9, 7, 50.0, day(1))]
+    results = spark.createDataFrame(rows, "resultId long, raceId long, driverId long, points double, extract_ts timestamp")
+    log = timeline.championship_changes_of(results, spark.createDataFrame([(1, 2025)], "raceId long, year long"))
+    found = {(r.extract_ts.day, r.driverId): (r.new_points, r.corrected_points, r.points) for r in log.collect()}
+    assert found == {(1, 7): (10.0, 0.0, 10.0), (2, 7): (0.0, -4.0, 6.0), (3, 7): (3.0, -6.0, 3.0), (3, 8): (0.0, 6.0, 6.0)}
