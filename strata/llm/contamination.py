@@ -6,8 +6,8 @@ so no such passage is missed, while most grams are never joined.  Where a docume
 shares a fingerprint with a benchmark item, the windows around it are compared word
 for word and merged into the passages that are hit.
 
-Everything is DataFrame functions.  Document texts never meet in a join unless they
-share a fingerprint.  Benchmark tables are broadcast only while they have few rows.
+Everything is DataFrame functions.  Texts are not shuffled while the fingerprints found in
+documents, and the benchmark's, are few enough bytes to be broadcast.
 """
 
 from __future__ import annotations
@@ -17,14 +17,13 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.llm.files import written
 from strata.session import checkpoint_root
 
 SPAN, GRAM = 10, 5
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Everything that is not part of a word: ASCII other than digits and small letters.
 BETWEEN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-#: Benchmark rows that are broadcast; larger tables are joined by shuffle.
-BROADCAST_ROWS = 500_000
 
 
 def words(text: str) -> Column:
@@ -55,20 +54,16 @@ def fingerprints(of: Column, span: int) -> Column:
         F.transform(_places(F.size(h) - (grams - 1)), lambda i: F.array_min(F.slice(h, i, grams)))))
 
 
-def _checked(table: DataFrame) -> DataFrame:
-    """The written table, marked for broadcast if it is small enough."""
-    table = table.checkpoint()
-    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
-
-
 def _passages(docs: DataFrame, items: DataFrame, span: int) -> DataFrame:
     """(doc, at, stop, items) of each window of ``span`` words that items hold."""
-    known = _checked(items.select(F.explode(fingerprints(F.col("words"), span)).alias("print")).distinct())
+    known = written(items.select(F.explode(fingerprints(F.col("words"), span)).alias("print")).distinct(), F.lit(16))
     texts = items.select("item", F.explode(F.transform(
         _places(F.size("words") - (span - 1)), lambda i: F.array_join(F.slice("words", i, span), " "))).alias("window"))
-    texts = _checked(texts.groupBy("window").agg(F.collect_set("item").alias("items")))
+    texts = written(texts.groupBy("window").agg(F.collect_set("item").alias("items")),
+                    F.octet_length("window") + F.octet_length(F.array_join("items", " ")))
     seeds = (docs.select("doc", F.explode(fingerprints(words("text"), span)).alias("print"))
                  .join(known, "print", "left_semi").groupBy("doc").agg(F.collect_set("print").alias("seeds")))
+    seeds = written(seeds, 8 * F.size("seeds") + 32)
     grams = span - min(GRAM, span) + 1
     around = lambda w: _let(_grams(w, span), lambda h: F.filter(
         _places(F.size(h) - (grams - 1)), lambda i: F.arrays_overlap(F.slice(h, i, grams), F.col("seeds"))))

@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.contamination import _checked
+from strata.llm.files import written
 from strata.operators.ordering import with_ordinal
 from strata.session import checkpoint_root
 
@@ -241,7 +241,7 @@ def main_text(pages: DataFrame, page_id: str, url: str, page: str) -> DataFrame:
     Character references are decoded and white space inside a line is one space.
     Null and empty pages give an empty text; pages without a host have no neighbour.
     """
-    shared = _checked(shared_lines(pages, page_id, url, page).withColumnRenamed("page", "__page"))
+    shared = written(shared_lines(pages, page_id, url, page).withColumnRenamed("page", "__page"), 4 * F.size("shared") + 32)
     joined = pages.select(page_id, url, page).join(shared, F.col(page_id) == F.col("__page"), "left")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

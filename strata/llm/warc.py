@@ -23,6 +23,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.llm.files import written
 from strata.session import checkpoint_root, new_work_dir
 
 #: Frame type for dictionaries in the public specification of .warc.zst files.
@@ -46,16 +47,16 @@ def with_originals(pages: DataFrame, page_id: str, payload: str, least_bytes: in
     """``pages`` with ``refers_to``: the smallest id with an equal payload of at
     least ``least_bytes``, null for that page itself and for smaller payloads.
 
-    Payloads are compared by SHA-1 digest.  Only payloads that occur twice are
-    joined back, so most pages find no partner there and nothing but ids moves.
+    Payloads are compared by SHA-1 digest.  Only ids and digests are shuffled while the
+    copies are few enough bytes to be broadcast.
     """
     checkpoint_root(pages.sparkSession)
     large = pages.filter(F.octet_length(payload) >= least_bytes)
     slim = large.select(F.col(page_id).alias("__id"), F.sha1(payload).alias("__digest"))
     repeated = (slim.groupBy("__digest").agg(F.min("__id").alias("refers_to"), F.count(F.lit(1)).alias("n"))
                     .filter("n > 1").drop("n").checkpoint())
-    copies = slim.join(repeated, "__digest").filter("__id > refers_to").select("__id", "refers_to").checkpoint()
-    return pages.join(copies, F.col(page_id) == F.col("__id"), "left").drop("__id")
+    copies = slim.join(repeated, "__digest").filter("__id > refers_to").select("__id", "refers_to")
+    return pages.drop("refers_to").join(written(copies, F.lit(32)), F.col(page_id) == F.col("__id"), "left").drop("__id")
 
 
 def _headers(fields: dict[str, object]) -> bytes:
@@ -79,13 +80,56 @@ def encode_record(record_id: str, uri: str | None, payload: bytes, refers_to: st
 
 
 def _fields(head: bytes) -> dict[str, str]:
-    pairs = (line.partition(":") for line in head.decode().split("\r\n")[1:])
+    pairs = (line.partition(":") for line in head.decode(errors="replace").split("\r\n")[1:])
     return {k.strip().lower(): v.strip() for k, colon, v in pairs if colon}
 
 
+def _joined(chunks: bytes) -> bytes:
+    """The payload of a message that was sent in chunks."""
+    parts, at = [], 0
+    while True:
+        end = chunks.find(b"\r\n", at)
+        size = chunks[at:end].partition(b";")[0].strip() if end >= 0 else b""
+        if not size or size.strip(b"0123456789abcdefABCDEF"):
+            raise BadArchive("a chunk does not start with its size")
+        length, at = int(size, 16), end + 2
+        if not length:
+            return b"".join(parts)
+        if chunks[at + length : at + length + 2] != b"\r\n":
+            raise BadArchive("a chunk is not as long as its size says")
+        parts.append(chunks[at : at + length])
+        at += length + 2
+
+
+def _http_payload(block: bytes, whole: bool) -> tuple[bytes, bytes, int | None]:
+    """The body of an HTTP response as it was sent, the payload in it, and its length as
+    the headers give it.  Only a ``whole`` body is checked against that length."""
+    http, found, body = block.partition(b"\r\n\r\n")
+    if not found:
+        raise BadArchive("a response has no end of HTTP headers")
+    fields = _fields(http)
+    length = fields.get("content-length", "")
+    if "chunked" in fields.get("transfer-encoding", "").lower():
+        try:
+            return body, _joined(body), None
+        except BadArchive:
+            # Many writers join the chunks but keep the header; the digest tells.
+            return body, body, None
+    if whole and length and (not length.isdigit() or len(body) != int(length)):
+        raise BadArchive("the payload is not as long as its HTTP headers say")
+    return body, body, int(length) if length.isdigit() else None
+
+
 def decode_record(data: bytes) -> dict[str, object]:
-    """The record's fields, after checks of its version, headers, lengths and,
-    for a payload that is there, its digest."""
+    """The record's fields, after checks of its version, headers, lengths and, for a
+    payload that is there whole, its SHA-1 digest.
+
+    The payload of an HTTP response is its body, with chunks joined; that of any other
+    record, such as ``warcinfo`` or ``request``, is its whole block.  A missing digest, or
+    one of another kind, is replaced by SHA-1.  A revisit has no payload: its digest, its
+    length and the record it refers to are null where its headers lack them.  A response
+    marked as truncated is returned as far as it goes.
+    """
     head, found, rest = data.partition(b"\r\n\r\n")
     fields = _fields(head)
     if not found or not head.startswith(b"WARC/1."):
@@ -93,19 +137,27 @@ def decode_record(data: bytes) -> dict[str, object]:
     missing = {"warc-type", "warc-record-id", "content-length"} - fields.keys()
     if missing:
         raise BadArchive(f"a record lacks {', '.join(sorted(missing))}")
+    name, kind = fields["warc-record-id"].strip("<>"), fields["warc-type"]
     if not fields["content-length"].isdigit() or len(rest) != int(fields["content-length"]) + 4 or rest[-4:] != b"\r\n\r\n":
-        raise BadArchive(f"{fields['warc-record-id']} is not as long as its Content-Length says")
-    http, found, payload = rest[:-4].partition(b"\r\n\r\n")
-    revisit = fields["warc-type"] == "revisit"
-    length = _fields(http).get("content-length", "")
-    if not found or not length.isdigit() or len(payload) != (0 if revisit else int(length)):
-        raise BadArchive(f"{fields['warc-record-id']}: the payload is not as long as its HTTP headers say")
-    digest = fields.get("warc-payload-digest", "").removeprefix("sha1:")
-    if not revisit and digest != sha1_base32(payload):
-        raise BadArchive(f"{fields['warc-record-id']}: the payload does not match its digest")
-    return {"record_id": fields["warc-record-id"].strip("<>"), "record_type": fields["warc-type"],
-            "target_uri": fields.get("warc-target-uri"), "refers_to": fields["warc-refers-to"].strip("<>") if revisit else None,
-            "payload_digest": digest, "payload_bytes": int(length), "payload": None if revisit else payload}
+        raise BadArchive(f"{name} is not as long as its Content-Length says")
+    block, whole = rest[:-4], "warc-truncated" not in fields
+    algorithm, _, digest = fields.get("warc-payload-digest", "").rpartition(":")
+    known = digest.upper() if digest and algorithm.lower() in ("", "sha1") else None
+    row = {"record_id": name, "record_type": kind, "target_uri": fields.get("warc-target-uri", "").strip("<>") or None, "refers_to": None}
+    try:
+        if kind == "revisit":
+            length = _http_payload(block, False)[2] if block else None
+            return row | {"refers_to": fields.get("warc-refers-to", "").strip("<>") or None, "payload_digest": known,
+                          "payload_bytes": length, "payload": None}
+        http = kind == "response" and fields.get("content-type", "application/http").startswith("application/http")
+        sent, payload, _ = _http_payload(block, whole) if http else (block, block, None)
+    except BadArchive as e:
+        raise BadArchive(f"{name}: {e}") from e
+    found_digest = sha1_base32(payload)
+    # Some writers take the digest of the chunks.
+    if whole and known and known != found_digest and (sent is payload or known != sha1_base32(sent)):
+        raise BadArchive(f"{name}: the payload does not match its digest")
+    return row | {"payload_digest": found_digest, "payload_bytes": len(payload), "payload": payload}
 
 
 def _dictionary(samples: list[bytes]) -> zstandard.ZstdCompressionDict:
@@ -152,18 +204,21 @@ def write_archives(pages: DataFrame, page_id: str, uri: str, payload: str, folde
 
 
 def iter_frames(stream: pa.NativeFile) -> Iterator[bytes]:
-    """The records of an archive, each from a frame of its own."""
+    """The records of an archive, each from a frame of its own; archives may come without
+    a dictionary."""
     head = stream.read(8)
     magic, length = struct.unpack("<II", head) if len(head) == 8 else (0, 0)
-    if magic != DICTIONARY_FRAME:
-        raise BadArchive("the archive does not start with a dictionary frame")
-    raw = stream.read(length)
-    if len(raw) != length:
-        raise BadArchive("the dictionary frame is cut short")
-    if raw[:4] == zstandard.FRAME_HEADER:
-        raw = zstandard.ZstdDecompressor().decompressobj().decompress(raw)
-    press = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(raw))
-    data = stream.read(CHUNK)
+    if head[:4] == zstandard.FRAME_HEADER:
+        press, data = zstandard.ZstdDecompressor(), head + stream.read(CHUNK)
+    elif magic == DICTIONARY_FRAME:
+        raw = stream.read(length)
+        if len(raw) != length:
+            raise BadArchive("the dictionary frame is cut short")
+        if raw[:4] == zstandard.FRAME_HEADER:
+            raw = zstandard.ZstdDecompressor().decompressobj().decompress(raw)
+        press, data = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(raw)), stream.read(CHUNK)
+    else:
+        raise BadArchive("the archive starts with neither a dictionary frame nor a record")
     while data:
         frame, parts = press.decompressobj(), []
         while not frame.eof:

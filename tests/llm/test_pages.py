@@ -10,6 +10,7 @@ import uuid
 
 import numpy as np
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 from strata.llm import pagetext, topk, warc
@@ -51,6 +52,44 @@ def test_broken_archives_are_refused(archives):
             list(warc.iter_frames(io.BytesIO(bad)))
 
 
+def record(kind, block, **fields):
+    """A record as other writers make it, made up for the test."""
+    head = {"WARC-Type": kind, "WARC-Record-ID": "<urn:uuid:1>", "Content-Length": len(block), **{k.replace("_", "-"): v for k, v in fields.items()}}
+    return b"WARC/1.0\r\n" + "".join(f"{k}: {v}\r\n" for k, v in head.items()).encode() + b"\r\n" + block + b"\r\n\r\n"
+
+
+CHUNKED = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n"
+SENT = b"4;x=y\r\nabcd\r\n2\r\n\r\n\r\n0\r\n\r\n"
+
+
+@pytest.mark.parametrize("data,payload", [
+    (record("warcinfo", b"software: x\r\n", Content_Type="application/warc-fields"), b"software: x\r\n"),
+    (record("request", b"GET / HTTP/1.1\r\n\r\n", Content_Type="application/http; msgtype=request"), b"GET / HTTP/1.1\r\n\r\n"),
+    (record("resource", b"", Content_Type="text/html"), b""),
+    (record("response", b"HTTP/1.1 200 OK\r\n\r\ntext"), b"text"),
+    (record("response", b"HTTP/1.1 200 OK\r\n\r\ntext", WARC_Payload_Digest="sha256:00"), b"text"),
+    (record("response", CHUNKED + SENT), b"abcd\r\n"),
+    (record("response", CHUNKED + SENT, WARC_Payload_Digest=f"sha1:{warc.sha1_base32(SENT)}"), b"abcd\r\n"),
+    (record("response", CHUNKED + b"joined", WARC_Payload_Digest=f"sha1:{warc.sha1_base32(b'joined')}"), b"joined"),
+    (record("response", b"HTTP/1.1 200 OK\r\nContent-Length: 90\r\n\r\ntext", WARC_Truncated="length"), b"text"),
+])
+def test_records_of_other_writers(data, payload):
+    row = warc.decode_record(data)
+    assert (row["payload"], row["payload_bytes"], row["payload_digest"]) == (payload, len(payload), warc.sha1_base32(payload))
+
+
+def test_revisits_without_pointer_or_headers():
+    row = warc.decode_record(record("revisit", b"", WARC_Payload_Digest="sha1:ABC"))
+    assert (row["refers_to"], row["payload_digest"], row["payload_bytes"], row["payload"]) == (None, "ABC", None, None)
+    assert warc.decode_record(record("revisit", b"HTTP/1.1 200 OK\r\nContent-Length: 9\r\n\r\n"))["payload_bytes"] == 9
+
+
+def test_archives_without_a_dictionary():
+    records = [record("warcinfo", b"x"), record("resource", b"y" * 100)]
+    data = b"".join(zstandard.compress(r) for r in records)
+    assert list(warc.iter_frames(io.BytesIO(data))) == records
+
+
 def page(body, menu="Home"):
     return f'<html><head><title>T</title><style>p{{}}</style></head><body><nav><a>{menu}</a></nav>{body}<footer>&copy; x</footer></body></html>'
 
