@@ -10,21 +10,21 @@ Words are scored once per task, as long as they are remembered; texts are read w
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.lattice import Lattice, Pieces
 from strata.llm.vocabulary import Vocabulary
 
-#: Runs of letters; longer ones are cut.
-WORD = re.compile(r"[^\W\d_]{1,40}")
+#: Runs of letters with their marks, as vowel signs are; longer ones are cut.
+WORD = regex.compile(r"\p{L}[\p{L}\p{M}]{0,39}")
 #: Words whose lattices are folded together, and words remembered.
 TOGETHER, REMEMBERED = 16_384, 200_000
 #: Characters of text that are looked at together.

@@ -2,11 +2,13 @@
 
 A word is a run of bytes other than ASCII white space.  Its hash is a polynomial
 over its bytes, taken from one running sum over the whole batch, so the cost is a
-few array operations per byte and none per word.
+few array operations per byte and none per word.  Polynomials modulo a power of two are
+equal for some long words built from two parts in turn, so long words are hashed one by one.
 """
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,6 +24,8 @@ _BYTE = _random.integers(0, 2**64, 256, np.uint64)
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
 FIRST, SECOND = (np.uint64(x | 1) for x in _random.integers(0, 2**64, 2, np.uint64))
+#: Bytes of a word from which it is hashed on its own.
+LONG_WORD = 48
 #: Text bytes that are hashed together; arrays take about forty times as much.
 BATCH_BYTES = 1 << 20
 
@@ -66,6 +70,8 @@ def _hashed(data: np.ndarray, offsets: np.ndarray) -> Words:
     sums = np.concatenate(([np.uint64(0)], np.cumsum(_BYTE[data] * powers)))
     inverse = np.cumprod(np.full(len(data), _INVERSE, np.uint64))
     hashes = _mixed((sums[end] - sums[start]) * inverse[start] + (end - start).astype(np.uint64))
+    for i in np.flatnonzero(end - start >= LONG_WORD):
+        hashes[i] = int.from_bytes(hashlib.blake2b(data[start[i] : end[i]], digest_size=8).digest())
     return Words(hashes, np.searchsorted(offsets, start, "right") - 1, start, end)
 
 

@@ -56,6 +56,15 @@ def test_repeated_passages_match_brute_force(docs, monkeypatch):
     assert all(r.text == (texts[r.doc_id] or "") for r in rows if not r.n_removed)
 
 
+def test_long_words_that_differ_are_not_repeats(spark):
+    # Made up for the test: two letters in an order for which polynomials modulo 2**64 are equal.
+    turns = "".join("ab"[bin(i).count("1") % 2] for i in range(2048))
+    other = turns.translate({97: "b", 98: "a"})
+    rows = [(i, " ".join([*map(str, range(19)), word])) for i, word in enumerate([turns, other, turns])]
+    found = substrings.drop_repeats(spark.createDataFrame(rows, "doc_id long, text string"), "doc_id", "text")
+    assert {r.doc_id: r.n_removed for r in found.collect()} == {0: 0, 1: 0, 2: 20}
+
+
 def test_benchmark_passages_match_brute_force(spark, docs):
     texts = dict(made_up_texts())
     items = [(7, texts[5]), (11, texts[8]), (10, "Alpha1 beta2"), (3, "TWO, words!"), (5, None), (6, "?!"), (9, "not found " * 6)]

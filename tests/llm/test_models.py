@@ -87,12 +87,16 @@ def test_language_of_held_out_documents(spark, documents):
     assert languages == ["de", "en", "es", "fr"] and np.allclose(chances[:-1].sum(axis=0), 1, atol=1e-3)
     found = langid.identify(documents, "doc_id", "text", languages, chances, vocabulary).join(documents.filter(out), "doc_id")
     assert found.agg(F.avg((F.col("lang_pred") == F.col("lang")).cast("int"))).first()[0] > 0.97
-    odd = spark.createDataFrame([(1, None), (2, ""), (3, "12 !?")], "doc_id long, text string")
+    odd = spark.createDataFrame([(1, None), (2, ""), (3, "12 !?"), (4, "½ ² ① \u0301")], "doc_id long, text string")
     assert {(r.lang_pred, r.score) for r in langid.identify(odd, "doc_id", "text", languages, chances, vocabulary).collect()} == {("und", 0.0)}
     nothing = langid.learn(documents.limit(0), "text", "lang", vocabulary)
     assert langid.identify(documents.limit(5), "doc_id", "text", *nothing, vocabulary).select("lang_pred").distinct().first()[0] == "und"
 
 
+def test_words_keep_their_marks():
+    assert langid._split("हिन्दी x²y e\u0301t\u00e9_3") == ["हिन्दी", "x", "y", "e\u0301t\u00e9"]
+
+
 def made_up_documents():
     """Prose, shouting, and prose with one of two rude words, made up for the test."""
     draw = random.Random(4)
