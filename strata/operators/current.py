@@ -29,18 +29,24 @@ def current_rows(df: DataFrame, keys: Sequence[str],
     Exact repeats count once; a key whose newest stamp holds two different
     rows is ambiguous and left out.  All columns are kept unchanged.
 
-    Plan: one hash exchange on the key.  The max-stamp window, the distinct
-    and the per-key count all reuse that partitioning, so no further shuffle.
+    Plan: one hash exchange on the key, one sort and one window.  Rows are told
+    apart by a hash taken in the scan, so of the other columns only those that
+    the caller reads are shuffled.
     """
-    keys = list(keys)
-    by_key = Window.partitionBy(*keys)
-    newest = (df.withColumn("__newest", F.max(stamp).over(by_key))
-                .filter(F.col(stamp) == F.col("__newest"))
-                .drop("__newest")
-                .dropDuplicates())
-    return (newest.withColumn("__versions", F.count(F.lit(1)).over(by_key))
-                  .filter(F.col("__versions") == 1)
-                  .drop("__versions"))
+    # Up to a key's first row, the running frame holds all rows of its newest stamp.
+    newest_first = Window.partitionBy(*keys).orderBy(F.desc(stamp))
+    return (df.withColumn("__row", _row_hash(df))
+              .withColumns({"__place": F.row_number().over(newest_first),
+                            "__least": F.min("__row").over(newest_first),
+                            "__most": F.max("__row").over(newest_first)})
+              .filter((F.col("__place") == 1) & (F.col("__least") == F.col("__most")) & F.col(stamp).isNotNull())
+              .select(*df.columns))
+
+
+def _row_hash(df: DataFrame) -> Column:
+    """64 bits that tell the rows of one key and stamp apart.  The hash skips NULLs, so
+    which columns are NULL is hashed too."""
+    return F.xxhash64(*df.columns, *[F.col(c).isNull() for c in df.columns])
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str],
