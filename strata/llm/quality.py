@@ -6,28 +6,40 @@ of which one view is sure join the other's training data with that label.  At th
 end both are calibrated on labelled documents that neither was trained on, and
 combined into one score for every document.
 
-Training uses a bounded sample, drawn by a hash of the document id.  Scoring reads
-every text whole, once, and moves nothing between tasks.
+All documents take part.  Their features are written once to the work folder, a few
+hundred bytes each, and Spark trains on them where they lie; only weights and the
+chosen word forms reach the driver.  Scoring reads every text whole, once, and moves
+nothing between tasks.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from operator import eq
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
+
+from strata.llm.files import written
+from strata.session import new_work_dir
 
-#: Labelled documents that are trained on at most, and unlabelled ones besides.
-LABELLED, UNLABELLED = 16_000, 8_000
 #: Word forms that the text view looks for, and documents that must have each.
 FORMS, LEAST_DOCUMENTS = 600, 5
+#: Values of a record column that have a weight of their own.
+VALUES = 50
 ROUNDS, SURE = 3, 0.98
+PENALTY, STEPS = 1e-4, 30
+#: Word forms that a task counts before it hands them on.
+COUNTED = 400_000
 WORD = re.compile(r"\w+")
 
 
@@ -48,31 +60,15 @@ def shape(text: str) -> list[float]:
     return [*shares, *(x**0.5 for x in shares), np.log1p(m) / 10, len(text) / m / 10]
 
 
-class Logistic:
-    """Logistic regression with a small penalty, fitted by accelerated descent."""
-
-    def __init__(self, x: np.ndarray, y: np.ndarray, penalty: float = 1e-4, steps: int = 400):
-        x = x if len(x) else np.zeros((1, x.shape[1]))
-        self.mean, self.scale = x.mean(axis=0), x.std(axis=0) + 1e-3
-        z = np.hstack(((x - self.mean) / self.scale, np.ones((len(x), 1)))).astype(np.float32)
-        self.weights = np.zeros(z.shape[1], np.float32)
-        if len(set(y)) < 2:
-            self.weights[-1] = 4 if len(y) and y[0] else -4
-            return
-        # The step is one over the largest curvature, found by power iteration.
-        v = np.ones(z.shape[1], np.float32)
-        for _ in range(15):
-            v = z.T @ (z @ v) / len(z)
-            top = float(np.linalg.norm(v))
-            v /= top
-        step, ahead, last = 1 / (0.3 * top + penalty), self.weights, self.weights
-        for i in range(steps):
-            slope = z.T @ (_chance(z @ ahead) - y).astype(np.float32) / len(z) + penalty * ahead
-            self.weights = ahead - step * slope
-            ahead, last = self.weights + i / (i + 3) * (self.weights - last), self.weights
+@dataclass
+class Linear:
+    """A weighted sum of features: the logarithm of the odds that a document is good."""
+
+    weights: np.ndarray
+    constant: float
 
     def logit(self, x: np.ndarray) -> np.ndarray:
-        return ((x - self.mean) / self.scale) @ self.weights[:-1] + self.weights[-1]
+        return x @ self.weights + self.constant
 
 
 def _chance(logit: np.ndarray) -> np.ndarray:
@@ -85,9 +81,9 @@ class Model:
 
     forms: dict[str, int]
     values: list[dict[str, int]]
-    text: Logistic
-    record: Logistic
-    both: Logistic
+    text: Linear | None = None
+    record: Linear | None = None
+    both: Linear | None = None
 
     def text_features(self, texts: list[str | None]) -> np.ndarray:
         x = np.zeros((len(texts), 14 + len(self.forms)), np.float32)
@@ -105,61 +101,134 @@ class Model:
         return np.array(x, np.float32).T
 
 
-def _features(model: Model, rows: list[tuple]) -> tuple[np.ndarray, np.ndarray]:
-    texts = [r[0] for r in rows]
-    return model.text_features(texts), model.record_features(texts, [[r[i] for r in rows] for i in range(2, 2 + len(model.values))])
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many of a task's documents have each word form, and how many of those are good."""
+    seen, fine = Counter(), Counter()
 
+    def counts() -> pa.RecordBatch:
+        return pa.RecordBatch.from_pydict({"form": pa.array(seen, pa.string()), "n": pa.array(seen.values(), pa.int64()),
+                                           "fine": pa.array([fine[f] for f in seen], pa.int64())})
 
-def _associated(texts: list[str | None], good: np.ndarray) -> dict[str, int]:
+    for b in batches:
+        for text, good in zip(b.column(0), b.column(1).to_pylist(), strict=True):
+            forms = word_forms(text.as_py() or "")
+            seen.update(forms)
+            if good:
+                fine.update(forms)
+            if len(seen) > COUNTED:
+                yield counts()
+                seen, fine = Counter(), Counter()
+    yield counts()
+
+
+def _associated(known: DataFrame, text: str, share: float) -> dict[str, int]:
     """The word forms whose documents differ most in how many of them are good."""
-    seen, fine = Counter(), Counter()
-    for text, label in zip(texts, good, strict=True):
-        forms = word_forms(text or "")
-        seen.update(forms)
-        if label:
-            fine.update(forms)
-    share = good.mean() if len(good) else 0.5
-    spread = max(share * (1 - share), 1e-6)
-    weight = {f: abs(fine[f] - n * share) / (n * spread) ** 0.5 for f, n in seen.items() if n >= LEAST_DOCUMENTS}
-    return {f: i for i, f in enumerate(sorted(weight, key=lambda f: (-weight[f], f))[:FORMS])}
+    forms = (known.select(text, "__good").mapInArrow(_counted, "form string, n long, fine long")
+                  .groupBy("form").agg(F.sum("n").alias("n"), F.sum("fine").alias("fine")).filter(F.col("n") >= LEAST_DOCUMENTS))
+    weight = F.abs(F.col("fine") - F.col("n") * share) / F.sqrt(F.col("n") * max(share * (1 - share), 1e-6))
+    return {r.form: i for i, r in enumerate(forms.orderBy(weight.desc(), "form").select("form").limit(FORMS).collect())}
+
+
+def _vectors(x: np.ndarray) -> pa.StructArray:
+    """The rows of a matrix as sparse vectors, the way Spark stores them."""
+    row, at = np.nonzero(x)
+    edges = pa.array(np.searchsorted(row, np.arange(len(x) + 1)), pa.int32())
+    return pa.StructArray.from_arrays(
+        [pa.array(np.zeros(len(x)), pa.int8()), pa.array(np.full(len(x), x.shape[1]), pa.int32()),
+         pa.ListArray.from_arrays(edges, pa.array(at, pa.int32())), pa.ListArray.from_arrays(edges, pa.array(x[row, at], pa.float64()))],
+        ["type", "size", "indices", "values"])
+
+
+FEATURES = StructType([StructField("good", BooleanType()), StructField("apart", BooleanType()),
+                       StructField("text", VectorUDT()), StructField("record", VectorUDT())])
+
+
+def _described(model: Model) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Features for both views from columns good, apart, text and those of the record."""
+    def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            for at in range(0, b.num_rows, 500):
+                good, apart, texts, *record = b.slice(at, 500).columns
+                texts = texts.to_pylist()
+                yield pa.RecordBatch.from_arrays(
+                    [good, apart, _vectors(model.text_features(texts)),
+                     _vectors(model.record_features(texts, [c.to_pylist() for c in record]))], FEATURES.names)
+
+    return described
+
+
+def _fitted(rows: DataFrame, view: str) -> LogisticRegressionModel:
+    """Logistic regression of ``label`` on a vector column, with a small penalty."""
+    return LogisticRegression(featuresCol=view, labelCol="label", weightCol="weight", regParam=PENALTY, maxIter=STEPS,
+                              rawPredictionCol=f"{view}_logit", probabilityCol=f"{view}_chance",
+                              predictionCol=f"{view}_guess").fit(rows)
+
+
+def _linear(fit: LogisticRegressionModel) -> Linear:
+    return Linear(fit.coefficients.toArray(), float(fit.intercept))
+
+
+def _taught(rows: DataFrame, teacher: LogisticRegressionModel, view: str, labelled: int) -> DataFrame:
+    """Labelled documents and those that the view ``view`` is sure of.  The latter weigh
+    no more than the former together, however many there are."""
+    chance = vector_to_array(f"{view}_chance")[1]
+    rows = (teacher.transform(rows).withColumn("label", F.coalesce(F.col("good"), chance > 0.5).cast("double"))
+                   .filter(F.col("good").isNotNull() | (F.abs(chance - 0.5) > SURE - 0.5)))
+    sure = rows.filter("good IS NULL").count()
+    weight = F.when(F.col("good").isNotNull(), 1.0).otherwise(min(1.0, labelled / max(1, sure)))
+    return rows.select("text", "record", "label", weight.alias("weight"))
 
 
 def train(docs: DataFrame, labels: DataFrame, doc_id: str, text: str, record: list[str], good: str) -> Model:
-    """A model from ``docs`` and the boolean ``good`` of ``labels``.
+    """A model from all ``docs`` and the boolean ``good`` of ``labels``.
 
-    Labels that are null are left out.  With no labels of one kind, every document
-    gets the other's; with none at all, every document is bad.
+    Labels that are null are left out; a document with labels of both kinds is bad.
+    With labels of one kind only, every document gets that; with none at all, every
+    document is bad.  A fifth of the labelled documents, by a hash of the id, serves
+    for calibration only.
     """
-    draw = F.pmod(F.xxhash64(doc_id), F.lit(1 << 30)) / (1 << 30)
-    known = labels.filter(F.col(good).isNotNull()).select(doc_id, F.col(good).alias("__good")).dropDuplicates([doc_id])
-    n, m = docs.count(), known.count()
-    # Both samples are bounded, so the labels drawn are safe to broadcast.
-    known = known.filter(draw < LABELLED / max(1, m))
-    columns = [F.col(text), F.col("__good"), *(F.col(c).cast("string") for c in record)]
-    rows = [tuple(r) for r in docs.join(F.broadcast(known), doc_id).select(*columns, draw.alias("__draw")).orderBy("__draw").toLocalIterator()]
-    pool = docs.join(F.broadcast(known), doc_id, "left_anti").withColumn("__good", F.lit(None).cast("boolean"))
-    pool = [tuple(r) for r in pool.filter(F.pmod(F.xxhash64(doc_id, F.lit(1)), F.lit(1 << 30)) / (1 << 30) < UNLABELLED / max(1, n))
-                                  .select(*columns).toLocalIterator()]
-    y = np.array([r[1] for r in rows], bool)
-    values = [{v: i for i, (v, _) in enumerate(Counter(r[2 + k] or "" for r in rows).most_common(50))} for k in range(len(record))]
-    kept = np.arange(len(rows)) % 5 == 0  # for calibration
-    model = Model(_associated([r[0] for r, out in zip(rows, kept, strict=True) if not out], y[~kept]), values, None, None, None)
-    views, others = _features(model, rows), _features(model, pool)
-    learned = [(v[~kept], y[~kept]) for v in views]
-    fits = [Logistic(x, labels) for x, labels in learned]
-    for _ in range(ROUNDS if len(pool) else 0):
-        sure = [_chance(fit.logit(x)) for fit, x in zip(fits, others, strict=True)]
-        fits = []
-        for view, taught in ((0, sure[1]), (1, sure[0])):
-            known_now = np.abs(taught - 0.5) > SURE - 0.5
-            x, labels = learned[view]
-            fits.append(Logistic(np.concatenate((x, others[view][known_now])), np.concatenate((labels, taught[known_now] > 0.5))))
-    model.text, model.record = fits
-    logits = np.stack([fit.logit(v[kept]) for fit, v in zip(fits, views, strict=True)], axis=1)
-    model.both = Logistic(np.clip(logits, -10, 10), y[kept])
+    known = (labels.filter(F.col(good).isNotNull()).groupBy(F.col(doc_id).alias("__id"))
+                   .agg(F.bool_and(good).alias("__good")))
+    rows = docs.join(written(known, F.lit(16)), F.col(doc_id) == F.col("__id"), "left")
+    apart = F.col("__good").isNotNull() & (F.pmod(F.xxhash64(doc_id), F.lit(5)) == 0)
+    lessons = rows.filter(F.col("__good").isNotNull() & ~apart)
+    n, fine = lessons.agg(F.count(F.lit(1)), F.count_if("__good")).first()
+    values = [{r[0]: i for i, r in enumerate(
+        docs.groupBy(F.coalesce(F.col(c).cast("string"), F.lit("")).alias("v")).count()
+            .orderBy(F.desc("count"), "v").limit(VALUES).collect())} for c in record]
+    if fine in (0, n):
+        model = Model({}, values)
+        always = 4.0 if fine else -4.0
+        model.text, model.record = Linear(np.zeros(14), always), Linear(np.zeros(3 + sum(map(len, values))), always)
+        model.both = Linear(np.full(2, 0.5), 0.0)
+        return model
+    model = Model(_associated(lessons, text, fine / n), values)
+    folder = new_work_dir(docs.sparkSession, "features")
+    (rows.select("__good", apart, text, *(F.col(c).cast("string") for c in record))
+         .mapInArrow(_described(model), FEATURES).write.parquet(folder))
+    features = docs.sparkSession.read.parquet(folder)
+    rows = features.filter("NOT apart")
+    start = rows.filter("good IS NOT NULL").select("text", "record", F.col("good").cast("double").alias("label"), F.lit(1.0).alias("weight"))
+    one, two = _fitted(start, "text"), _fitted(start, "record")
+    for _ in range(ROUNDS):
+        one, two = _fitted(_taught(rows, two, "record", n), "text"), _fitted(_taught(rows, one, "text", n), "record")
+    model.text, model.record = _linear(one), _linear(two)
+    model.both = _calibrated(two.transform(one.transform(features.filter("apart"))))
     return model
 
 
+def _calibrated(rows: DataFrame) -> Linear:
+    """How to combine both views; their mean if the documents set apart are of one kind."""
+    def bounded(view: str) -> Column:
+        return F.greatest(F.lit(-10.0), F.least(F.lit(10.0), vector_to_array(f"{view}_logit")[1]))
+
+    rows = rows.select(array_to_vector(F.array(bounded("text"), bounded("record"))).alias("both"),
+                       F.col("good").cast("double").alias("label"), F.lit(1.0).alias("weight"))
+    if rows.select("label").distinct().count() < 2:
+        return Linear(np.full(2, 0.5), 0.0)
+    return _linear(_fitted(rows, "both"))
+
+
 def score(docs: DataFrame, text: str, record: list[str], model: Model, returned: list[str]) -> DataFrame:
     """The columns ``returned`` of ``docs`` with ``text_score``, ``record_score``
     and ``quality``, each from 0 to 1.  A text without words has quality 0."""
