@@ -6,7 +6,8 @@ blocks of all texts are the index and every rolling window of ``BLOCK`` words
 probes it.  Only around hits are longer windows compared, which extends the hits
 to maximal exact repeats.
 
-Texts are written once to the work folder, in files of some thousand documents.
+Texts are written once to the work folder, in files of some thousand documents, or
+fewer where they are long.
 What travels between tasks are sorted arrays of hashes per file and hash range:
 a few bytes for each window instead of a row.  An answer goes back to the file,
 not the document, so a passage that a third of all documents share costs one entry
@@ -30,8 +31,10 @@ from strata.llm.files import listed, store
 from strata.llm.wordhash import FIRST, SECOND, Words, hash_words, text_bytes, whole, windows
 from strata.session import checkpoint_root, new_work_dir
 
-#: Documents in a file: what a task holds at once.
-DOCUMENTS_PER_FILE = 4096
+#: Documents in a file, and their bytes: what a task holds at once.  A longer text has its own.
+DOCUMENTS_PER_FILE, BYTES_PER_FILE = 4096, 64 << 20
+#: Documents in a file of long texts.
+LONG_PER_FILE = 64
 #: Hash ranges: so many at least, and one more for each so many bytes of text files.
 LEAST_RANGES, BYTES_PER_RANGE = 64, 32 << 20
 NO_ID = np.iinfo(np.int64).max
@@ -220,8 +223,13 @@ def drop_repeats(docs: DataFrame, doc_id: str, text: str, span: int = 20, texts:
     checkpoint_root(spark)
     block = span // 2
     folder = new_work_dir(spark, "texts")
-    (docs.select(F.col(doc_id).cast("long").alias("doc"), F.col(text).alias("text"))
-         .write.option("maxRecordsPerFile", DOCUMENTS_PER_FILE).option("compression", "zstd").parquet(folder))
+    rows = docs.select(F.col(doc_id).cast("long").alias("doc"), F.col(text).alias("text"))
+    size, least = F.coalesce(F.octet_length("text"), F.lit(0)), -1
+    for count in (DOCUMENTS_PER_FILE, LONG_PER_FILE, 1):
+        most = BYTES_PER_FILE // count if count > 1 else 1 << 31
+        (rows.filter((size > least) & (size <= most)).write.mode("append")
+             .option("maxRecordsPerFile", count).option("compression", "zstd").parquet(folder))
+        least = most
     files = listed(spark, folder, "*.parquet").select(F.col("path").alias("file"), "length").checkpoint()
     n, size = files.agg(F.count(F.lit(1)), F.coalesce(F.sum("length"), F.lit(0))).first()
     n, parts = max(1, n), max(LEAST_RANGES, size // BYTES_PER_RANGE)

@@ -6,6 +6,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 import xxhash
 
@@ -56,6 +57,18 @@ def test_repeated_passages_match_brute_force(docs, monkeypatch):
     assert all(r.text == (texts[r.doc_id] or "") for r in rows if not r.n_removed)
 
 
+def test_long_texts_lie_in_smaller_files(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(substrings, "BYTES_PER_FILE", 32_000)
+    monkeypatch.setattr(substrings, "DOCUMENTS_PER_FILE", 320)
+    monkeypatch.setattr(substrings, "new_work_dir", lambda _, name: str(tmp_path / name))
+    passage = " ".join(f"word{i}" for i in range(20))
+    rows = [(1, passage), (2, f"x {passage}"), (3, f"{passage} {'tail ' * 200}"), (4, None), (5, "one")]
+    found = substrings.drop_repeats(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1), "doc_id", "text")
+    assert {r.doc_id: r.n_removed for r in found.collect()} == {1: 0, 2: 20, 3: 20 + 199, 4: 0, 5: 0}
+    files = [pq.read_table(f)["doc"].to_pylist() for f in (tmp_path / "texts").glob("*.parquet")]
+    assert sorted(files) == [[1, 2], [3], [4, 5]]
+
+
 def test_long_words_that_differ_are_not_repeats(spark):
     # Made up for the test: two letters in an order for which polynomials modulo 2**64 are equal.
     turns = "".join("ab"[bin(i).count("1") % 2] for i in range(2048))

@@ -127,3 +127,18 @@ def test_quality_without_labels(spark):
         labels = spark.createDataFrame(rows, "doc_id long, good boolean")
         model = quality.train(docs, labels, "doc_id", "text", ["source"], "good")
         assert quality.score(docs, "text", ["source"], model, ["doc_id"]).first().quality >= least
+
+
+def test_all_unlabelled_documents_can_teach(spark):
+    # Made up for the test: labels name only one bad word, but every bad document comes from one source.
+    draw = random.Random(3)
+    rows = []
+    for i in range(1200):
+        bad = i % 3 == 0
+        sign = ("spam" if i < 300 else "scam") if bad else "fine"
+        rows.append((i, " ".join(draw.choice("abcdefgh") * 3 for _ in range(12)) + " " + sign, "farm" if bad else "press", not bad))
+    docs = spark.createDataFrame([r[:3] for r in rows], "doc_id long, text string, source string")
+    labels = spark.createDataFrame([(r[0], r[3]) for r in rows[:300]] + [(1, False)], "doc_id long, good boolean")
+    model = quality.train(docs, labels, "doc_id", "text", ["source"], "good")
+    found = quality.score(docs, "text", ["source"], model, ["doc_id"]).collect()
+    assert all((r.quality >= 0.5) == rows[r.doc_id][3] for r in found)
