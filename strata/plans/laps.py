@@ -46,9 +46,10 @@ def position_changes_of(laps: DataFrame) -> DataFrame:
 
 
 def fastest_lap_per_race_of(laps: DataFrame) -> DataFrame:
-    best = rows_at_group_max(laps.filter(F.col("milliseconds").isNotNull()),
-                             ["raceId"], "milliseconds", minimum=True)
-    return best.select("raceId", "driverId", "lap", "milliseconds", "time")
+    """The lap(s) with the least time of each race, by a window that holds one race."""
+    least = F.min("milliseconds").over(Window.partitionBy("raceId"))
+    return (laps.select("raceId", "driverId", "lap", "milliseconds", "time", least.alias("__least"))
+                .filter(F.col("milliseconds") == F.col("__least")).drop("__least"))
 
 
 def circuit_lap_records_of(laps: DataFrame, races: DataFrame) -> DataFrame:
