@@ -202,19 +202,23 @@ def overtakes_of(laps: DataFrame, stops: DataFrame) -> DataFrame:
 
     A pass is a place behind on one lap and ahead on the next, with neither driver in the
     pits on those laps.  Races without a recorded stop are left out.  Cars are compared
-    within one lap of one race, which holds no more than a starting grid.
+    within one lap of one race, which holds no more than a starting grid.  All steps up to
+    the passes of a race go by race, so laps that lie together by race are not shuffled.
     """
     by_lap = Window.partitionBy("raceId", "driverId").orderBy("lap")
-    in_pits = stops.select("raceId", "driverId", F.explode(F.array("lap", F.col("lap") + 1)).alias("lap"))
-    moves = (laps.join(stops.select("raceId").distinct(), "raceId", "left_semi")
-                 .select("raceId", "driverId", "lap", F.lag("lap").over(by_lap).alias("last_lap"),
+    in_pits = lambda lap: F.struct("driverId", lap.cast("bigint").alias("lap"))
+    known = F.col("driverId").isNotNull() & F.col("lap").isNotNull()
+    pits = stops.groupBy("raceId").agg(F.flatten(F.collect_list(
+        F.when(known, F.array(in_pits(F.col("lap")), in_pits(F.col("lap") + 1))))).alias("pits"))
+    moves = (laps.select("raceId", "driverId", "lap", F.lag("lap").over(by_lap).alias("last_lap"),
                          F.lag("position").over(by_lap).alias("before"), F.col("position").alias("after"))
-                 .filter("last_lap = lap - 1").drop("last_lap")
-                 .join(in_pits, ["raceId", "driverId", "lap"], "left_anti"))
-    rivals = moves.select("raceId", "lap", F.col("driverId").alias("overtaken"),
-                          F.col("before").alias("rival_before"), F.col("after").alias("rival_after"))
-    return (moves.join(rivals, ["raceId", "lap"]).filter("before > rival_before AND after < rival_after")
-                 .groupBy("driverId", "overtaken", "raceId").agg(F.count(F.lit(1)).alias("passes"))
+                 .filter("last_lap = lap - 1")
+                 .join(pits, "raceId").filter(~F.array_contains("pits", in_pits(F.col("lap")))))
+    field = moves.groupBy("raceId", "lap").agg(F.collect_list(F.struct("driverId", "before", "after")).alias("field"))
+    return (field.select("raceId", "field", F.inline("field"))
+                 .select("raceId", "driverId", "before", "after", F.explode("field").alias("rival"))
+                 .filter("before > rival.before AND after < rival.after")
+                 .groupBy("driverId", F.col("rival.driverId").alias("overtaken"), "raceId").agg(F.count(F.lit(1)).alias("passes"))
                  .groupBy("driverId", "overtaken").agg(F.sum("passes").alias("overtakes"), F.count(F.lit(1)).alias("races")))
 
 

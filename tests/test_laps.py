@@ -58,3 +58,10 @@ def test_overtakes_leave_out_pit_stops_and_gaps(spark):
     assert found(stops((1, 4))) == {(3, 1, 1, 1), (3, 2, 1, 1)}
     assert found(stops((1, 3))) == {(3, 1, 1, 1), (3, 2, 1, 1)}
     assert found(stops((1, 5))) == {(3, 1, 1, 1), (3, 2, 1, 1), (2, 1, 1, 1)}
+
+
+@pytest.mark.parametrize("job,shuffles", [(laps.fastest_lap_per_race, 1), (laps.race_gap_by_lap, 1), (laps.on_track_overtakes, 3)])
+def test_laps_are_shuffled_once(spark, sf0001, job, shuffles):
+    # Overtakes also shuffle the stops and the passes of each pair of drivers.
+    plan = job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == shuffles
