@@ -148,3 +148,21 @@ def test_one_refresh_stamps_all_tables_alike(spark, tmp_path):
     pipeline.refresh_silver(store, specs, zone)
     stamps = [r[0] for s in specs for r in store.silver(s.table_name, s.keys).read().select("processed_timestamp").collect()]
     assert len(stamps) == 4 and len(set(stamps)) == 1 and stamps[0] is not None
+
+
+def test_first_upserts_write_each_row_once(spark, tmp_path):
+    # Made up for the test: key 1 comes again on day 2; day 3 has two rows for key 2 and is rejected.
+    day = lambda d: dt.datetime(2026, 1, d)
+    rows = [(1, "a", day(1)), (1, "a", day(1)), (2, "b", day(1)), (None, "n", day(1)), (1, "c", day(2)),
+            (2, "x", day(3)), (2, "y", day(3)), (3, "d", day(4))]
+    silver = LayerStore(spark, str(tmp_path)).silver("things", ["id"])
+    feed = spark.createDataFrame(rows, "id long, name string, stamp timestamp")
+    silver.create(feed.schema)
+    found = silver.upsert_batches(feed, "stamp")
+    assert [(o.status, o.rows_inserted, o.rows_updated, o.rows_null_key, o.rows_total) for o in found] == [
+        ("applied", 3, 0, 1, 3), ("applied", 0, 1, 0, 3), ("rejected", 0, 0, 0, 0), ("applied", 1, 0, 0, 4)]
+    names = lambda version=None: sorted(r.name for r in silver.read(version).collect())
+    assert (names(1), names(2), names()) == (["a", "b", "n"], ["b", "c", "n"], ["b", "c", "d", "n"])
+    assert [p.name for p in (tmp_path / "silver/things/snapshots").iterdir()] == ["version=0"]
+    silver.upsert(spark.createDataFrame([(3, "e", day(5))], feed.schema), batch_stamp=day(5))
+    assert names() == ["b", "c", "e", "n"] and names(2) == ["b", "c", "n"]
