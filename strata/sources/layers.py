@@ -89,6 +89,9 @@ GONE = "__gone"
 AT, STAYS, KNOWN, CLASHES = "__version", "__stays", "__known", "__clashes"
 _MARKS = T.StructType([T.StructField(AT, T.LongType()), *[T.StructField(c, T.BooleanType()) for c in (STAYS, KNOWN, CLASHES)]])
 
+# A new batch with at least this part of all new rows is written by the tasks that read it.
+LARGE_PART = 0.125
+
 # Rows per written file; a batch larger than this is spread over several
 # tasks so no single task writes a whole extract.
 ROWS_PER_FILE = 4_000_000
@@ -319,12 +322,18 @@ class BronzeTable(_Table):
             if rows:
                 self._append_history(rows)
             return []
-        new_stamps = [s for s, _ in new]
-        fresh = (df.filter(F.col(stamp).isin(new_stamps))
-                   .withColumn("batch_id", F.unix_micros(F.col(stamp))))
-        (spread_by_batch(fresh, "batch_id", {_micros(s): n for s, n in new}, T.LongType())
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id").parquet(self.data_path))
+        # The large batches, few by definition, need no shuffle; small ones get a file each.
+        least = max(ROWS_PER_FILE, LARGE_PART * sum(n for _, n in new))
+        large = [s for s, n in new if n >= least]
+        for s in large:
+            df.filter(F.col(stamp) == F.lit(s)).write.mode("overwrite").parquet(f"{self.data_path}/batch_id={_micros(s)}")
+        small = {s: n for s, n in new if s not in large}
+        if small:
+            fresh = (df.filter(F.col(stamp).isin(list(small)))
+                       .withColumn("batch_id", F.unix_micros(F.col(stamp))))
+            (spread_by_batch(fresh, "batch_id", {_micros(s): n for s, n in small.items()}, T.LongType())
+                .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                .partitionBy("batch_id").parquet(self.data_path))
         head = self.head() or 0
         total = sum(r.rows_inserted or 0 for r in self.batches())
         for i, (s, n) in enumerate(new, start=1):

@@ -4,6 +4,7 @@ import os
 import pytest
 
 from strata.plans import layer_jobs, marts_sql, pipeline, pipeline_sql
+from strata.sources import layers
 from strata.sources.landing import LandingZone
 from strata.sources.layers import BronzeTable, LayerStore
 from strata.sources.manifest import TableSpec
@@ -166,3 +167,14 @@ def test_first_upserts_write_each_row_once(spark, tmp_path):
     assert [p.name for p in (tmp_path / "silver/things/snapshots").iterdir()] == ["version=0"]
     silver.upsert(spark.createDataFrame([(3, "e", day(5))], feed.schema), batch_stamp=day(5))
     assert names() == ["b", "c", "e", "n"] and names(2) == ["b", "c", "n"]
+
+
+def test_large_batches_are_written_where_they_are_read(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(layers, "ROWS_PER_FILE", 50)
+    rows = spark.range(0, 120, 1, 3).selectExpr("id", "timestamp'2026-01-01' + make_interval(0, 0, 0, CAST(id >= 100 AS int)) AS ingestion_timestamp")
+    bronze = LayerStore(spark, str(tmp_path)).bronze("things")
+    bronze.create(rows.schema)
+    assert [n for _, n in bronze.append_batches(rows)] == [100, 20]
+    assert sorted(r.id for r in bronze.read().collect()) == list(range(120))
+    files = [len(list(p.glob("*.parquet"))) for p in sorted((tmp_path / "bronze/things/data").glob("batch_id=*"))]
+    assert files == [3, 1]
