@@ -110,3 +110,12 @@ def test_models_on_held_out_seasons(spark, job, label, min_auc):
     # Calibration: the mean predicted chance is close to the observed rate.
     observed, predicted = test.agg({label: "avg", "probability": "avg"}).first()
     assert abs(observed - predicted) < 0.1
+
+
+def test_beat_rank_starts_each_round_from_stored_scores(spark):
+    # A made-up season in which the scores take many rounds to settle.
+    rows = [(r, d, abs(d - r) + 1) for r in range(12) for d in range(12)]
+    found = beat_rank(spark.createDataFrame(rows, "raceId long, driverId long, place int"))
+    want = _pagerank_by_power_iteration(rows)
+    assert {r.driverId: pytest.approx(r.score, abs=1e-9) for r in found.collect()} == want
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Join") == 0
