@@ -14,17 +14,17 @@ from __future__ import annotations
 
 import sys
 
-import json
 from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from strata.operators.current import row_hash
 from strata.sources.layers import LayerStore, VersionedTable
 
 # The pandas functions below run in Python workers, which need not have this
@@ -141,60 +141,36 @@ def upsert_stream(stream: DataFrame, store: LayerStore, table: str, keys: Sequen
         silver.overwrite(silver.read())
 
 
-RUNNING_ORDER = T.StructType([
-    T.StructField("raceId", T.LongType()), T.StructField("driverId", T.LongType()),
-    T.StructField("last_lap", T.IntegerType()), T.StructField("position", T.IntegerType()),
-    T.StructField("seq", T.LongType()),
-])
-LAP_STATE = T.StructType([T.StructField("laps", T.StringType()),
-                          T.StructField("seq", T.LongType())])
+LAPS = "raceId long, driverId long, lap int, position int, time string, milliseconds int, extract_ts timestamp, epoch long"
 
 
-def _running_order(key: tuple, frames: Iterator[pd.DataFrame],
-                   state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per (race, driver): each lap's newest row (stamp, values, conflict
-    flag); the latest lap that has exactly one newest row sets the order.
-    State holds one entry per lap of one driver in one race."""
-    laps, seq = ({}, 0)
-    if state.exists:
-        stored = state.get
-        laps, seq = json.loads(stored[0]), stored[1]
-    def plain(v):
-        return None if pd.isna(v) else (v if isinstance(v, str) else int(v))
-
-    for pdf in frames:
-        for row in pdf.drop_duplicates().itertuples(index=False):
-            ts = int(row.ts)
-            value = [plain(row.position), plain(row.time), plain(row.milliseconds)]
-            lap = str(int(row.lap))
-            held = laps.get(lap)
-            if held is None or ts > held[0]:
-                laps[lap] = [ts, value, False]
-            elif ts == held[0] and held[1] != value:
-                held[2] = True
-    seq += 1
-    state.update((json.dumps(laps), seq))
-    good = [(int(lap), v) for lap, v in laps.items() if not v[2]]
-    last, position = (None, None)
-    if good:
-        last, held = max(good, key=lambda item: item[0])
-        position = held[1][0]
-    # A driver whose laps are all ambiguous is emitted without a lap, so an
-    # earlier emission no longer stands.
-    yield pd.DataFrame({"raceId": [int(key[0])], "driverId": [int(key[1])],
-                        "last_lap": pd.array([last], dtype="Int32"),
-                        "position": pd.array([position], dtype="Int32"), "seq": [seq]})
+def running_order(stream: DataFrame, out: str) -> None:
+    """Keep every driver's latest lap and place per race from streamed lap positions.
 
+    Every micro-batch adds its rows to the folder ``laps`` and settles the races that it
+    touches again from there, as a later part of an extract may make a lap ambiguous.  The
+    order of these races is appended to ``order`` with a sequence; a driver without a clear
+    lap comes without one, so that an earlier place no longer stands.
+    """
+    def apply(batch: DataFrame, epoch: int) -> None:
+        # A micro-batch that runs again replaces what it wrote before.
+        (batch.select(*LAP_KEY, "position", "time", "milliseconds", "extract_ts")
+              .write.mode("overwrite").parquet(f"{out}/laps/epoch={epoch}"))
+        laps = batch.sparkSession.read.schema(LAPS).parquet(f"{out}/laps").filter(F.col("epoch") <= epoch)
+        races = laps.filter(F.col("epoch") == epoch).select("raceId").distinct()
+        rows = laps.drop("epoch").join(F.broadcast(races), "raceId", "left_semi").repartition("raceId")
+        # Up to a lap's first row, the running frame holds all rows of its newest extract.
+        newest_first = Window.partitionBy(*LAP_KEY).orderBy(F.desc("extract_ts"))
+        newest = (rows.withColumn("row", row_hash(rows))
+                      .withColumns({"at": F.row_number().over(newest_first),
+                                    "clear": F.min("row").over(newest_first) == F.max("row").over(newest_first)})
+                      .filter("at = 1"))
+        lap = F.when(F.col("clear"), F.col("lap"))
+        (newest.groupBy("raceId", "driverId").agg(F.max(lap).alias("last_lap"), F.max_by("position", lap).alias("position"))
+               .withColumn("seq", F.lit(epoch).cast("long"))
+               .write.mode("overwrite").parquet(f"{out}/order/epoch={epoch}"))
 
-def running_order(stream: DataFrame, out: str) -> None:
-    """Keep every driver's latest lap and place per race from streamed lap
-    positions; each change is appended to ``out/order`` with a sequence."""
-    rows = stream.select("raceId", "driverId", "lap", "position", "time", "milliseconds",
-                         F.unix_micros("extract_ts").alias("ts"))
-    updates = rows.groupBy("raceId", "driverId").applyInPandasWithState(
-        _running_order, RUNNING_ORDER, LAP_STATE, "append", GroupStateTimeout.NoTimeout)
-    _run(updates.writeStream.format("parquet").option("path", f"{out}/order")
-                .outputMode("append"), f"{out}/checkpoint")
+    _run(stream.writeStream.foreachBatch(apply), f"{out}/checkpoint")
 
 
 ALERT = T.StructType([

@@ -1,6 +1,7 @@
 """Stream jobs whose extracts come in several parts, with a stop in between."""
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 
@@ -99,3 +100,23 @@ def test_championship_is_the_same_however_extracts_arrive(spark, cuts, monkeypat
     assert run() == STANDING
     add(EXTRACTS[5:8])
     assert run() == STANDING
+
+
+LAP = "raceId long, driverId long, lap int, position int, time string, milliseconds int, extract_ts timestamp"
+
+
+def test_running_order_settles_touched_races_from_stored_laps(spark):
+    root = new_work_dir(spark, "order")
+    row = lambda driver, lap, position, day, race=1: (race, driver, lap, position, "1:30.000", 90000, day)
+    # Made up for the test: driver 1 loses lap 3 to a second row, driver 2 has no clear lap left.
+    for rows in ([row(1, 2, 5, MONDAY), row(1, 3, 4, MONDAY), row(2, 1, 1, MONDAY), row(3, 1, 2, MONDAY, race=2)],
+                 [row(1, 3, 9, MONDAY), row(2, 1, 7, MONDAY), row(4, 1, 3, MONDAY), row(4, 1, 3, MONDAY)],
+                 [row(1, 2, 6, TUESDAY), row(1, 1, 8, TUESDAY)]):
+        spark.createDataFrame(rows, LAP).coalesce(1).write.mode("append").parquet(f"{root}/feed")
+        jobs.running_order(spark.readStream.schema(LAP).parquet(f"{root}/feed"), f"{root}/out")
+    order = {}
+    for r in sorted(spark.read.parquet(f"{root}/out/order").collect(), key=lambda r: r.seq):
+        order[r.raceId, r.driverId] = (r.last_lap, r.position)
+    assert order == {(1, 1): (2, 6), (1, 2): (None, None), (1, 4): (1, 3), (2, 3): (1, 2)}
+    # Laps lie in files, so memory does not grow with the races seen.
+    assert not (Path(root) / "out/checkpoint/state").exists()
