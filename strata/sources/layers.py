@@ -96,6 +96,14 @@ LARGE_PART = 0.125
 # tasks so no single task writes a whole extract.
 ROWS_PER_FILE = 4_000_000
 
+# Rows that one task sorts: few enough to stay in memory.
+ROWS_PER_SORT = 500_000
+
+
+def parts_of(rows: int) -> int:
+    """In how many parts to shuffle ``rows`` rows that are sorted after it."""
+    return max(1, -(-rows // ROWS_PER_SORT))
+
 
 def spread_by_batch(df: DataFrame, batch_col: str, rows_of: dict, key_type: T.DataType,
                     rows_per_file: int = ROWS_PER_FILE) -> DataFrame:

@@ -15,7 +15,6 @@ from __future__ import annotations
 import sys
 
 from collections.abc import Callable, Iterator, Sequence
-from functools import reduce
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -25,7 +24,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from strata.operators.current import row_hash
-from strata.sources.layers import LayerStore, VersionedTable
+from strata.sources.layers import LayerStore, VersionedTable, parts_of
 
 # The pandas functions below run in Python workers, which need not have this
 # package installed: pickle this module's functions by value so the code
@@ -51,34 +50,42 @@ def appended(spark: SparkSession, folder: str, schema: T.StructType) -> DataFram
     return spark.read.schema(T.StructType([*schema.fields, T.StructField(BATCH_ID, T.LongType())])).parquet(folder)
 
 
-def _append_new(batch: DataFrame, folder: str, keys: Sequence[str], stamp: str) -> list[int]:
+def _append_new(batch: DataFrame, folder: str, keys: Sequence[str], stamp: str, near: str | None = None) -> list[int]:
     """Append the rows whose ``keys`` their extract does not hold yet; NULLs are equal.
 
-    Only the folders of the batch's own extracts are read.  Returns the numbers
-    of these extracts, one for each stamp in the batch.
+    New rows and the keys held are shuffled once, in parts that are sorted in memory.
+    Only the folders of the batch's own extracts are read.  ``near`` names a key that many
+    rows share: of these folders, only rows with its values in the batch are then shuffled.
+    Returns the numbers of the extracts, one for each stamp in the batch.
     """
     numbered = batch.withColumn(BATCH_ID, F.unix_micros(stamp))
-    extracts = [r[0] for r in numbered.select(BATCH_ID).distinct().collect()]
-    if None in extracts:
+    rows_of = {r[0]: r[1] for r in numbered.groupBy(BATCH_ID).count().collect()}
+    if None in rows_of:
         raise ValueError(f"rows without a batch stamp in {stamp}")
-    if not extracts:
+    if not rows_of:
         return []
-    rows = numbered.dropDuplicates([BATCH_ID, *keys])
     # Without rows this only makes the folder, so that it can be read.
     numbered.limit(0).write.mode("append").partitionBy(BATCH_ID).parquet(folder)
-    held = appended(batch.sparkSession, folder, batch.schema).filter(F.col(BATCH_ID).isin(extracts))
-    same = reduce(lambda a, b: a & b, [F.col(f"new.`{k}`").eqNullSafe(F.col(f"held.`{k}`")) for k in [BATCH_ID, *keys]])
-    (rows.alias("new").join(held.alias("held"), same, "left_anti")
-         .write.mode("append").partitionBy(BATCH_ID).parquet(folder))
-    return extracts
+    held = appended(batch.sparkSession, folder, batch.schema).filter(F.col(BATCH_ID).isin(list(rows_of)))
+    if near:
+        values = F.broadcast(numbered.select(F.col(near).alias("__near")).distinct())
+        held = held.join(values, F.col(near).eqNullSafe(F.col("__near")), "left_semi")
+    both = numbered.withColumn("__new", F.lit(True)).unionByName(
+        held.select(BATCH_ID, *[k for k in keys if k != BATCH_ID], F.lit(False).alias("__new")), allowMissingColumns=True)
+    held_first = Window.partitionBy(BATCH_ID, *keys).orderBy("__new")
+    (both.repartition(parts_of(sum(rows_of.values())), *([near] if near else keys))
+         .withColumn("__place", F.row_number().over(held_first)).filter("__place = 1 AND __new")
+         .select(*numbered.columns).write.mode("append").partitionBy(BATCH_ID).parquet(folder))
+    return list(rows_of)
 
 
 def ingest_distinct(stream: DataFrame, out: str, keys: Sequence[str] = LAP_KEY,
-                    stamp: str = "extract_ts") -> None:
+                    stamp: str = "extract_ts", near: str | None = None) -> None:
     """Append stream rows to the folder ``bronze`` with ``ingestion_timestamp``,
-    leaving out a row whose (keys, stamp) was already appended."""
+    leaving out a row whose (keys, stamp) was already appended.  ``near`` may name a
+    key of which no value has very many rows, but most have some, such as a race."""
     def apply(batch: DataFrame, epoch: int) -> None:
-        _append_new(batch.withColumn("ingestion_timestamp", F.col(stamp)), f"{out}/bronze", keys, stamp)
+        _append_new(batch.withColumn("ingestion_timestamp", F.col(stamp)), f"{out}/bronze", keys, stamp, near)
 
     _run(stream.writeStream.foreachBatch(apply), f"{out}/checkpoint")
 

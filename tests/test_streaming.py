@@ -40,6 +40,17 @@ def test_every_part_of_an_extract_is_ingested_once(spark, feed):
     assert {r.ingestion_timestamp for r in rows} == {MONDAY}
 
 
+def test_rows_near_the_new_ones_are_compared_with_those_held(spark, feed):
+    root, add, stream = feed
+    # Made up for the test: the value is the group that many rows share.
+    for rows in ([(1, "a", MONDAY), (2, "b", MONDAY), (3, None, MONDAY)],
+                 [(1, "a", MONDAY), (4, "a", MONDAY), (3, None, MONDAY), (3, None, MONDAY), (2, "b", TUESDAY)]):
+        add(*rows)
+        jobs.ingest_distinct(stream(), f"{root}/out", ["value", "id"], near="value")
+    rows = spark.read.parquet(f"{root}/out/bronze").collect()
+    assert sorted((r.id, r.extract_ts) for r in rows) == [(1, MONDAY), (2, MONDAY), (2, TUESDAY), (3, MONDAY), (4, MONDAY)]
+
+
 def test_a_later_part_takes_back_a_key_that_it_makes_ambiguous(spark, feed):
     root, add, stream = feed
     store = LayerStore(spark, f"{root}/layers", "parts_")
