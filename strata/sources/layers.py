@@ -600,7 +600,7 @@ class VersionedTable(_Table):
         history: list[dict] = []
         while accepted := [s for s in stamps if s not in rejected]:
             version_of = {s: head + i for i, s in enumerate(accepted, start=1)}
-            stats = self._write_upserts(rows, head, version_of, empty=total == 0)
+            stats = self._write_upserts(rows, head, version_of, total, sum(rows_of[s] for s in accepted))
             clashing = {s for s, v in version_of.items() if stats[v].clashes}
             if not clashing:
                 break
@@ -636,8 +636,9 @@ class VersionedTable(_Table):
                    .parquet(self._upsert_path(end)).filter(STAYS).select(*self.schema.names))
         return self.read(head).join(new.select(*self.keys), self.keys, "left_anti").select(*new.columns).unionByName(new)
 
-    def _write_upserts(self, rows: DataFrame, head: int, version_of: dict, empty: bool) -> dict[int, T.Row]:
-        """Write the rows of these batches, exact repeats once, with their marks.
+    def _write_upserts(self, rows: DataFrame, head: int, version_of: dict, held: int, pending: int) -> dict[int, T.Row]:
+        """Write the ``pending`` rows of these batches, exact repeats once, with their marks.
+        The table holds ``held`` rows before.
 
         Returns for each version its keys inserted (rows with a NULL key included), keys
         updated, rows with a NULL key, and rows that differ from another one of their key.
@@ -645,7 +646,7 @@ class VersionedTable(_Table):
         mapping = self.spark.createDataFrame(list(version_of.items()), T.StructType([
             T.StructField("__batch_key", T.TimestampType()), T.StructField(AT, T.LongType())]))
         new = rows.join(F.broadcast(mapping), "__batch_key").drop("__batch_key")
-        if not empty:
+        if held:
             before = self.read(head).select(*self.keys, F.lit(head).cast("bigint").alias(AT))
             new = new.unionByName(before, allowMissingColumns=True)
         null_key, by_key = key_has_null(self.keys), Window.partitionBy(*self.keys)
@@ -653,7 +654,7 @@ class VersionedTable(_Table):
         same_batch = F.coalesce(F.lag(AT).over(ordered) == F.col(AT), F.lit(False))
         same_row = F.lag("__row").over(ordered) == F.col("__row")
         # Whole rows are dealt by key and hashed after that: hashes do not compress.
-        marked = (new.repartition(*self.keys).withColumn("__row", row_hash(new))
+        marked = (new.repartition(parts_of(held + pending), *self.keys).withColumn("__row", row_hash(new))
                      .withColumns({"__repeats": same_batch & same_row, CLASHES: same_batch & ~same_row & ~null_key,
                                    KNOWN: (F.min(AT).over(by_key) < F.col(AT)) & ~null_key,
                                    STAYS: (F.max(AT).over(by_key) == F.col(AT)) | null_key})

@@ -178,3 +178,13 @@ def test_large_batches_are_written_where_they_are_read(spark, tmp_path, monkeypa
     assert sorted(r.id for r in bronze.read().collect()) == list(range(120))
     files = [len(list(p.glob("*.parquet"))) for p in sorted((tmp_path / "bronze/things/data").glob("batch_id=*"))]
     assert files == [3, 1]
+
+
+def test_upserts_sort_a_bounded_number_of_rows_in_a_task(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(layers, "ROWS_PER_SORT", 50)
+    silver = LayerStore(spark, str(tmp_path)).silver("things", ["id"])
+    rows = spark.range(1000).selectExpr("id", "id % 7 AS value")
+    silver.create(rows.schema)
+    silver.upsert(rows, batch_stamp=dt.datetime(2026, 1, 1))
+    assert len(list((tmp_path / "silver/things/upserts/version=1").glob("*.parquet"))) == 20
+    assert sorted(r.id for r in silver.read().collect()) == list(range(1000))
