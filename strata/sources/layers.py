@@ -437,18 +437,22 @@ class VersionedTable(_Table):
         raise UnknownVersionError(
             f"{self.layer}.{self.name} has no version {version} (head {self.head()})")
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The table as it was at ``version`` (default: the head)."""
+    def read(self, version: int | None = None, of: DataFrame | None = None) -> DataFrame:
+        """The table as it was at ``version`` (default: the head), or only its rows whose
+        keys ``of`` holds."""
         if version is None:
             version = self.head()
             if version is None:
                 raise UnknownVersionError(f"{self.layer}.{self.name} has not been created")
         row = self._version_row(version)
         if row.snapshot:
-            return self._snapshot(version)
+            return self._only(self._snapshot(version), of)
         base = max(r.version for r in self.versions() if r.snapshot and r.version <= version)
         changes = [r.version for r in self.versions() if base < r.version <= version]
-        return self._resolve(base, changes)
+        return self._resolve(base, changes, of)
+
+    def _only(self, rows: DataFrame, of: DataFrame | None) -> DataFrame:
+        return rows if of is None else rows.join(of.select(*self.keys), self.keys, "left_semi").select(*rows.columns)
 
     def _changed(self, versions: Sequence[int]) -> DataFrame:
         """The rows of these versions after a snapshot, each with its version and ``GONE``."""
@@ -471,16 +475,17 @@ class VersionedTable(_Table):
         return (self.spark.read.schema(T.StructType([*self.schema.fields, *_MARKS.fields])).parquet(self._upsert_path(end))
                     .select(*self.schema.names, F.lit(False).alias(GONE), F.col(AT).alias("version")))
 
-    def _resolve(self, base: int, changes: Sequence[int]) -> DataFrame:
+    def _resolve(self, base: int, changes: Sequence[int], of: DataFrame | None = None) -> DataFrame:
         """Snapshot ``base`` plus change sets, keeping per key the highest
         version's row unless that takes the key out; rows with a NULL key part
         are all kept."""
         snapshot = self._snapshot(base)
         if not changes:
-            return snapshot
+            return self._only(snapshot, of)
         snapshot = (snapshot.withColumn(GONE, F.lit(False))
                             .withColumn("version", F.lit(base).cast("bigint")))
-        both = snapshot.unionByName(self._changed(changes))
+        # Rows that are not asked for go before the shuffle.
+        both = self._only(snapshot.unionByName(self._changed(changes)), of)
         newest = F.max("version").over(Window.partitionBy(*self.keys))
         keep = key_has_null(self.keys) | (F.col("version") == newest)
         return (both.withColumn("__keep", keep).filter("__keep")
@@ -512,7 +517,15 @@ class VersionedTable(_Table):
         self.register_view()
         return version
 
-    def apply_changes(self, changes: DataFrame, gone: str,
+    def stage_changes(self, changes: DataFrame, gone: str) -> DataFrame:
+        """Write ``changes`` for the next version and return them as written.  Readers do
+        not see them until ``apply_changes`` is called without any."""
+        path = f"{self.changes_path}/version={self.head() + 1}"
+        conform(changes, self.schema, keep=[gone]).withColumnRenamed(gone, GONE).write.mode("overwrite").parquet(path)
+        written = T.StructType([*self.schema.fields, T.StructField(GONE, T.BooleanType())])
+        return self.spark.read.schema(written).parquet(path).withColumnRenamed(GONE, gone)
+
+    def apply_changes(self, changes: DataFrame | None = None, gone: str = GONE,
                       timestamp: dt.datetime | None = None,
                       source_version: int | None = None) -> int:
         """Put each row in place of the one with its key, or take the key out where
@@ -520,11 +533,12 @@ class VersionedTable(_Table):
 
         Keys must be unique and not NULL.  Nothing is counted, so the version has no
         row counts; ``overwrite(read())`` writes the next snapshot.  ``source_version``
-        records the version of the table that the changes follow from.
+        records the version of the table that the changes follow from.  Without
+        ``changes``, those that ``stage_changes`` wrote last are taken.
         """
         version = self.head() + 1
-        (conform(changes, self.schema, keep=[gone]).withColumnRenamed(gone, GONE)
-            .write.mode("overwrite").parquet(f"{self.changes_path}/version={version}"))
+        if changes is not None:
+            self.stage_changes(changes, gone)
         self._append_history([{"version": version, "timestamp": timestamp or _now(),
                                "operation": "CHANGE", "source_version": source_version,
                                "snapshot": False, "changes": True}])

@@ -12,7 +12,7 @@ it is, so no change counts twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.text import is_place
@@ -25,15 +25,15 @@ TOTALS = {"points": "decimal(28,6)", "wins": "bigint", "results": "bigint"}
 SCHEMA = ", ".join(["year bigint, driverId bigint", *(f"{c} {t}" for c, t in TOTALS.items()), "place bigint"])
 
 
-def _summed(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*KEY).agg(*[F.sum(c).cast(t).alias(c) for c, t in TOTALS.items()])
+def _summed(rows: DataFrame, *more: Column) -> DataFrame:
+    return rows.groupBy(*KEY).agg(*[F.sum(c).cast(t).alias(c) for c, t in TOTALS.items()], *more)
 
 
-def _counted(results: DataFrame, races: DataFrame, times: int) -> DataFrame:
-    """What each result adds to a driver's year, ``times`` that."""
+def _worth(results: DataFrame, times: int) -> DataFrame:
+    """What each result adds to its driver's totals, ``times`` that."""
     worth = {"points": F.coalesce("points", F.lit(0.0)), "wins": is_place("position", 1).cast("int"), "results": F.lit(1)}
-    return results.join(races.select("raceId", "year"), "raceId").filter("driverId IS NOT NULL").select(
-        *KEY, *[(c.cast(TOTALS[name]) * times).cast(TOTALS[name]).alias(name) for name, c in worth.items()])
+    return results.filter("driverId IS NOT NULL").select(
+        "raceId", "driverId", *[(c.cast(TOTALS[name]) * times).cast(TOTALS[name]).alias(name) for name, c in worth.items()])
 
 
 def _publish(changes: DataFrame, silver: VersionedTable, races: DataFrame, gold: VersionedTable) -> None:
@@ -41,16 +41,16 @@ def _publish(changes: DataFrame, silver: VersionedTable, races: DataFrame, gold:
     gold.create(changes.sparkSession.createDataFrame([], SCHEMA).schema)
     if any((r.source_version or 0) > silver.head() for r in gold.versions() if r.operation == "CHANGE"):
         return
-    replaced = silver.read().join(changes.select("resultId"), "resultId", "left_semi")
-    moved = _summed(_counted(changes.filter("NOT gone"), races, 1).unionByName(_counted(replaced, races, -1)))
-    moved = moved.filter("points <> 0 OR wins <> 0 OR results <> 0").persist()
+    worth = _worth(changes.filter("NOT gone"), 1).unionByName(_worth(silver.read(of=changes), -1))
+    moved = _summed(worth.join(races, "raceId")).filter("points <> 0 OR wins <> 0 OR results <> 0").persist()
     held = gold.read().join(moved.select("year").distinct(), "year", "left_semi")
-    totals = _summed(held.drop("place").unionByName(moved))
-    place = F.rank().over(Window.partitionBy("year").orderBy(F.desc("points"))).cast("bigint")
-    standing = totals.filter("results > 0").withColumn("place", place).join(held.withColumn("same", F.lit(True)), held.columns, "left")
-    left = totals.filter("results <= 0").withColumns({"place": F.lit(None).cast("bigint"), "gone": F.lit(True)})
-    new = standing.filter("same IS NULL").drop("same").withColumn("gone", F.lit(False))
-    gold.apply_changes(new.unionByName(left).select(*gold.schema.names, "gone"), "gone", source_version=silver.head() + 1)
+    totals = _summed(held.withColumn("moved", F.lit(False)).unionByName(moved.withColumn("moved", F.lit(True)), allowMissingColumns=True),
+                     F.max("place").alias("before"), F.bool_or("moved").alias("moved"))
+    # Drivers without a result left come last, so they take no place from others.
+    place = F.rank().over(Window.partitionBy("year").orderBy("gone", F.desc("points"))).cast("bigint")
+    ranked = totals.withColumn("gone", F.col("results") <= 0).withColumn("place", F.when(~F.col("gone"), place))
+    new = ranked.filter("moved OR place <> before").select(*gold.schema.names, "gone")
+    gold.apply_changes(new, "gone", source_version=silver.head() + 1)
     moved.unpersist()
 
 
@@ -64,7 +64,10 @@ def keep_championship(stream: DataFrame, races: DataFrame, store: LayerStore, ou
     equal points share a place.
     """
     gold = store.table("gold", CHAMPIONSHIP, KEY)
-    upsert_stream(stream, store, RESULTS, ["resultId"], out, before=lambda changes, silver: _publish(changes, silver, races, gold))
+    # Every micro-batch needs the years, which may take a while to find.
+    years = races.select("raceId", "year").persist()
+    upsert_stream(stream, store, RESULTS, ["resultId"], out, before=lambda changes, silver: _publish(changes, silver, years, gold))
+    years.unpersist()
     if not gold.exists():
         gold.create(stream.sparkSession.createDataFrame([], SCHEMA).schema)
     if not gold.versions()[-1].snapshot:

@@ -4,7 +4,7 @@ Each job takes a streaming DataFrame of landing rows and a folder for its
 outputs and checkpoint.  Progress lives in the checkpoint, so a stopped job
 restarted with the same folder resumes without losing or doubling rows: file
 sinks commit through their own log, and a micro-batch that runs again finds
-the rows it appended before.
+or replaces the rows it wrote before.
 
 An extract may be split over any number of micro-batches, and one micro-batch
 may hold several extracts.
@@ -33,7 +33,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 LAP_KEY = ["raceId", "driverId", "lap"]
 STOP_KEY = ["raceId", "driverId", "stop"]
-BATCH_ID = "batch_id"
+BATCH_ID, MICRO_BATCH = "batch_id", "micro_batch"
 
 
 def _run(query_builder, checkpoint: str) -> None:
@@ -90,15 +90,16 @@ def ingest_distinct(stream: DataFrame, out: str, keys: Sequence[str] = LAP_KEY,
     _run(stream.writeStream.foreachBatch(apply), f"{out}/checkpoint")
 
 
-def _per_extract(rows: DataFrame, keys: Sequence[str], stamp: str) -> DataFrame:
-    """How many different rows each extract holds for a key, and one of them."""
-    return rows.groupBy(*keys, stamp).agg(
-        F.count(F.lit(1)).alias("n"), F.first(F.struct(*[F.col(f"`{c}`") for c in rows.columns])).alias("row"))
+def _unclear(rows: DataFrame, of: DataFrame, keys: Sequence[str], stamp: str) -> DataFrame:
+    """The keys of ``of`` for which an extract holds different rows, once for each such extract."""
+    hashed = rows.select(*keys, stamp, row_hash(rows).alias("__row")).join(of, keys, "left_semi")
+    return (hashed.groupBy(*keys, stamp).agg((F.min("__row") != F.max("__row")).alias("__unclear"))
+                  .filter("__unclear").drop("__unclear"))
 
 
-def _newest_single(per_extract: DataFrame, keys: Sequence[str], stamp: str) -> DataFrame:
-    """Per key its row from the newest extract that holds just one."""
-    return (per_extract.filter("n = 1").groupBy(*keys).agg(F.max_by("row", stamp).alias("row")))
+def _newest(rows: DataFrame, keys: Sequence[str], stamp: str) -> DataFrame:
+    """Per key its row with the newest stamp, as ``row``."""
+    return rows.groupBy(*keys).agg(F.max_by(F.struct(*[F.col(f"`{c}`") for c in rows.columns]), stamp).alias("row"))
 
 
 def upsert_stream(stream: DataFrame, store: LayerStore, table: str, keys: Sequence[str],
@@ -107,41 +108,52 @@ def upsert_stream(stream: DataFrame, store: LayerStore, table: str, keys: Sequen
     """Keep a silver table current: per key, its row from the newest extract that
     holds just one row for it.
 
-    Every micro-batch is appended to the folder ``bronze``, and the keys it touches
+    Every micro-batch adds its rows to the folder ``bronze``, and the keys it touches
     are settled again from there, so a second row for a key that comes in a later
     part of an extract takes back what an earlier part had put into silver.  Such
     keys are listed once per extract in the folder ``conflicts``.  Older extracts
-    are read only for them.  Rows whose key has a NULL part match nothing and stay
+    are read only for those that lose their row.  Rows whose key has a NULL part match nothing and stay
     in bronze.  A micro-batch writes its changes only; the run ends with one snapshot.
 
-    ``before`` gets the changes, and silver before it takes them: a row for each key,
+    ``before`` gets the changes, and silver before it takes them: one row for a key,
     which goes where ``gone`` is true.  After a stop it may get the same changes again.
     """
     silver, bronze, keys = store.silver(table, keys), f"{out}/bronze", list(keys)
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        batch.persist()
-        extracts = _append_new(batch, bronze, batch.columns, stamp)
-        if extracts:
-            silver.create(batch.schema)
-            touched = batch.select(*keys).dropna().distinct()
-            held = appended(batch.sparkSession, bronze, batch.schema)
-            since = F.col(BATCH_ID) >= min(extracts)
-            recent = _per_extract(held.filter(since).drop(BATCH_ID).join(touched, keys, "left_semi"), keys, stamp)
-            found = _newest_single(recent, keys, stamp)
-            if _append_new(recent.filter("n > 1").select(*keys, stamp), f"{out}/conflicts", keys, stamp):
-                unsettled = touched.join(found, keys, "left_anti")
-                older = held.filter(~since).drop(BATCH_ID).join(unsettled, keys, "left_semi")
-                found = found.unionByName(_newest_single(_per_extract(older, keys, stamp), keys, stamp))
-            changes = touched.join(found, keys, "left").select(
-                *[F.col(k) if k in keys else F.col("row")[k].alias(k) for k in batch.columns],
-                F.col("row").isNull().alias("gone"))
-            if before is not None:
-                changes = changes.persist()
-                before(changes, silver)
-            silver.apply_changes(changes, "gone")
-            changes.unpersist()
-        batch.unpersist()
+        # A micro-batch that runs again replaces what it wrote before.
+        (batch.withColumn(BATCH_ID, F.unix_micros(stamp))
+              .write.mode("overwrite").parquet(f"{bronze}/{MICRO_BATCH}={epoch}"))
+        stored = batch.sparkSession.read.schema(T.StructType([
+            *batch.schema.fields, T.StructField(BATCH_ID, T.LongType()), T.StructField(MICRO_BATCH, T.LongType())])).parquet(bronze)
+        own, held = stored.filter(F.col(MICRO_BATCH) == epoch), stored.select(*batch.columns)
+        first, unstamped = own.agg(F.min(BATCH_ID), F.count_if(F.col(BATCH_ID).isNull())).first()
+        if unstamped:
+            raise ValueError(f"rows without a batch stamp in {stamp}")
+        if first is None:
+            return
+        silver.create(batch.schema)
+        touched = own.select(*keys).dropna().distinct()
+        since = stored.filter(F.col(BATCH_ID) >= first).select(*batch.columns)
+        recent = since.join(touched, keys, "left_semi").select(*batch.columns)
+        unclear = _unclear(since, touched, keys, stamp).persist()
+        if _append_new(unclear, f"{out}/conflicts", keys, stamp):
+            recent = recent.join(unclear, [*keys, stamp], "left_anti").select(*batch.columns)
+        found = _newest(recent, keys, stamp)
+        # Silver's row stands for a key that has no other, unless its own extract is unclear now.
+        lost = silver.read(of=unclear).join(unclear, [*keys, stamp], "left_semi").select(*keys).persist()
+        if not lost.isEmpty():
+            clear = (held.join(lost, keys, "left_semi")
+                         .join(_unclear(held, lost, keys, stamp), [*keys, stamp], "left_anti").select(*batch.columns))
+            found = found.join(lost, keys, "left_anti").unionByName(lost.join(_newest(clear, keys, stamp), keys, "left"))
+        changes = silver.stage_changes(found.select(
+            *[F.col(k) if k in keys else F.col("row")[k].alias(k) for k in batch.columns],
+            F.col("row").isNull().alias("gone")), "gone")
+        unclear.unpersist()
+        lost.unpersist()
+        if before is not None:
+            before(changes, silver)
+        silver.apply_changes()
 
     _run(stream.writeStream.foreachBatch(apply), f"{out}/checkpoint")
     if silver.exists() and not silver.versions()[-1].snapshot:

@@ -131,3 +131,21 @@ def test_running_order_settles_touched_races_from_stored_laps(spark):
     assert order == {(1, 1): (2, 6), (1, 2): (None, None), (1, 4): (1, 3), (2, 3): (1, 2)}
     # Laps lie in files, so memory does not grow with the races seen.
     assert not (Path(root) / "out/checkpoint/state").exists()
+
+
+def test_upserts_look_up_changed_keys_and_read_older_extracts_only_for_lost_rows(spark, feed, monkeypatch):
+    root, add, stream = feed
+    store, asked, read = LayerStore(spark, f"{root}/layers", "lookup_"), [], VersionedTable.read
+    monkeypatch.setattr(VersionedTable, "read", lambda table, version=None, of=None: asked.append(of) or read(table, version, of))
+    silver = store.silver("t", ["id"])
+    before = lambda changes, silver: seen.append((sorted((r.id, r.value, r.gone) for r in changes.collect()), silver.head()))
+    # Made up for the test: Tuesday holds two rows for 1, so Monday's stands and nothing changes for it.
+    add((1, "old", MONDAY), (2, "old", MONDAY), (3, "old", MONDAY))
+    add((1, "a", TUESDAY), (1, "b", TUESDAY), (2, "new", TUESDAY))
+    seen = []
+    jobs.upsert_stream(stream(), store, "t", ["id"], f"{root}/out", before=before)
+    assert seen == [([(1, "old", False), (2, "old", False), (3, "old", False)], 0), ([(2, "new", False)], 1)]
+    # Only the snapshot that ends the run takes the whole table.
+    assert [of is None for of in asked] == [False, False, True]
+    assert [r.value for r in silver.read(of=spark.range(2, 3)).collect()] == ["new"]
+    assert [r.value for r in silver.read(1, of=spark.range(2, 3)).collect()] == ["old"]
