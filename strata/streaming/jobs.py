@@ -112,8 +112,9 @@ def upsert_stream(stream: DataFrame, store: LayerStore, table: str, keys: Sequen
     are settled again from there, so a second row for a key that comes in a later
     part of an extract takes back what an earlier part had put into silver.  Such
     keys are listed once per extract in the folder ``conflicts``.  Older extracts
-    are read only for those that lose their row.  Rows whose key has a NULL part match nothing and stay
-    in bronze.  A micro-batch writes its changes only; the run ends with one snapshot.
+    are read only for those that lose their row.  Rows whose key has a NULL part match
+    nothing and stay in bronze.  A micro-batch writes its changes only; the run ends with
+    one snapshot.
 
     ``before`` gets the changes, and silver before it takes them: one row for a key,
     which goes where ``gone`` is true.  After a stop it may get the same changes again.
